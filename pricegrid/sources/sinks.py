@@ -66,3 +66,18 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, parti
     merged = merge(rows).checkpoint()
     write_partitions(merged, path, [partition_col])
     return spark.read.parquet(path)
+
+
+# Columns of the stored forecast table, partitioned by target_date.
+FORECAST_COLUMNS = ["series_id", "target_date", "ts", "predicted", "model_version", "issued_at"]
+
+
+def write_forecasts(spark: SparkSession, forecasts: DataFrame, path: str) -> DataFrame:
+    """Store forecast rows partitioned by target_date; a rerun of a day replaces that day only.
+
+    Rows are clustered by target_date before the write so that each task writes
+    few partition folders. Returns the stored table with its declared schema.
+    """
+    rows = forecasts.select(*[F.col(c) for c in FORECAST_COLUMNS if c in forecasts.columns])
+    write_partitions(rows.repartition("target_date"), path, ["target_date"])
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
