@@ -30,6 +30,38 @@ def _positions(df: DataFrame) -> DataFrame:
             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(KEY))))
 
 
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """Rows with ``_j`` (0-based position by ts within the series) and ``_n`` (series row count)."""
+    return _positions(df)
+
+
+def fold_rows(numbered: DataFrame, fold: int, test_days: int = 30, n_splits: int = 5,
+              slots_per_day: int = SLOTS_PER_DAY) -> DataFrame:
+    """Rows of one rolling-origin fold of ``numbered_rows`` output, with ``role`` train or test.
+
+    The same rows as ``rolling_origin_splits`` gives for that fold, without
+    replicating the matrix once per fold.
+    """
+    t = test_days * slots_per_day
+    start = F.col("_n") - F.lit(n_splits - fold) * F.lit(t)
+    p = numbered.withColumn("_start", start)
+    p = p.filter((F.col("_start") >= 1) & (F.col("_j") < F.col("_start") + F.lit(t)))
+    role = F.when(F.col("_j") >= F.col("_start"), F.lit("test")).otherwise(F.lit("train"))
+    return p.withColumn("role", role).drop("_start")
+
+
+def fold_counts(numbered: DataFrame, test_days: int = 30, n_splits: int = 5,
+                slots_per_day: int = SLOTS_PER_DAY) -> DataFrame:
+    """(fold, series_id, n_train, n_test) of every kept fold, from the series row counts alone."""
+    t = test_days * slots_per_day
+    per_series = numbered.groupBy(KEY).agg(F.max("_n").alias("_n"))
+    folds = per_series.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
+    start = F.col("_n") - (F.lit(n_splits) - F.col("fold")) * F.lit(t)
+    return (folds.withColumn("n_train", start.cast("long")).filter(F.col("n_train") >= 1)
+            .select(F.col("fold").cast("int").alias("fold"), KEY, "n_train",
+                    F.lit(t).cast("long").alias("n_test")))
+
+
 def holdout_split(df: DataFrame, test_days: int = 30, slots_per_day: int = SLOTS_PER_DAY) -> DataFrame:
     """``role`` = test for the last test_days*96 rows of each series; series too short drop out."""
     t = test_days * slots_per_day
