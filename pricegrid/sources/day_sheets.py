@@ -122,8 +122,9 @@ def read_day_wide_csv(spark: SparkSession, paths: list[str] | str,
 
     CSV columns bind by position, so one read is made per header layout: the
     header is given by ``slot_labels`` (``HH:MM`` labels, 96 or 97 of them) after
-    the nine metadata columns. ``file_path`` comes from the file metadata and
-    ``line_no`` is the line's position within its file.
+    the nine metadata columns. Fields are quoted the RFC 4180 way (a quote
+    doubled inside quotes) and may span lines. ``file_path`` comes from the
+    file metadata and ``line_no`` is the line's position within its file.
     """
     from pyspark.sql import types as T
     labels = slot_labels or [f"{m // 60:02d}:{m % 60:02d}" for m in range(0, 1441, 15)]
@@ -133,7 +134,7 @@ def read_day_wide_csv(spark: SparkSession, paths: list[str] | str,
               for c in meta]
     fields += [T.StructField(lbl, T.DoubleType(), True) for lbl in labels]
     raw = (spark.read.schema(T.StructType(fields)).option("header", True)
-           .option("mode", "PERMISSIVE").csv(paths))
+           .option("mode", "PERMISSIVE").option("escape", '"').option("multiLine", True).csv(paths))
     raw = raw.withColumn("file_path", F.col("_metadata.file_path"))
     order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     w = Window.partitionBy("file_path").orderBy(order)
