@@ -100,6 +100,8 @@ class WaveletGBTModel:
         out = as_double(rows, self.features)
         for band, m in self.models.items():
             out = predict(m, out, self.features)
+        # The band predictions feed both the inversion and the join back; store them once.
+        out = out.checkpoint()
         blocks = out.withColumn("date", F.to_date("ts"))
         bands = blocks.select(KEY, "date", "ts", *[F.col(f"pred_{b}").alias(b) for b in BANDS])
         rec = wv.swt_reconstruct(bands, out="prediction")
