@@ -49,6 +49,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
      .options(**options).partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def touched_partitions(rows: DataFrame, partition_col: str) -> list:
+    """The distinct partition values (days) of ``rows``.
+
+    The list is bounded by the days a batch spans, not by its rows; as literal
+    values it lets the scan of the stored table skip every other partition.
+    """
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
 def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, partition_col: str,
                       merge) -> DataFrame:
     """Merge ``incoming`` into the table at ``path`` and return the stored table.
@@ -60,8 +69,8 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, parti
     existing = read_if_exists(spark, path)
     rows = incoming
     if existing is not None:
-        touched = incoming.select(partition_col).distinct()
-        old = existing.join(touched, partition_col, "left_semi").select(*incoming.columns)
+        touched = touched_partitions(incoming, partition_col)
+        old = existing.filter(F.col(partition_col).isin(touched)).select(*incoming.columns)
         rows = incoming.unionByName(old)
     merged = merge(rows).checkpoint()
     write_partitions(merged, path, [partition_col])
