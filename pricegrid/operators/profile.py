@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numeric import nan_to_null
 from ..sources.tables import SLOT_COLUMNS
 
 # Columns that identify a line rather than describe it; a profile leaves them out.
@@ -50,7 +51,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def first_values(lines: DataFrame, column: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """(file_path, sample): the first ``n`` non-null values of ``column`` by line_no, 4 decimals, comma-joined."""
     w = Window.partitionBy("file_path").orderBy("line_no", "sheet_row_id")
-    head = (lines.filter(F.col(column).isNotNull())
+    head = (lines.filter(nan_to_null(F.col(column)).isNotNull())
             .select("file_path", "line_no", "sheet_row_id", column)
             .withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") <= n))
