@@ -43,8 +43,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
-                     **options) -> None:
-    """Write ``df`` partitioned, replacing only the partitions present in ``df``."""
+                     cluster: tuple[str, ...] = (), **options) -> None:
+    """Write ``df`` partitioned, replacing only the partitions present in ``df``.
+
+    With ``cluster`` the rows are first range-partitioned by the partition
+    columns and then those columns: each task writes a contiguous run of days
+    and series (few files per folder), and a day holding most rows is still
+    spread over many tasks.
+    """
+    if cluster:
+        df = df.repartitionByRange(*partition_cols, *cluster)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**options).partitionBy(*partition_cols).format(fmt).save(path))
 
@@ -73,7 +81,8 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, parti
         old = existing.filter(F.col(partition_col).isin(touched)).select(*incoming.columns)
         rows = incoming.unionByName(old)
     merged = merge(rows).checkpoint()
-    write_partitions(merged, path, [partition_col])
+    cluster = ("series_id",) if "series_id" in merged.columns else ()
+    write_partitions(merged, path, [partition_col], cluster=cluster)
     return spark.read.parquet(path)
 
 
@@ -84,9 +93,10 @@ FORECAST_COLUMNS = ["series_id", "target_date", "ts", "predicted", "model_versio
 def write_forecasts(spark: SparkSession, forecasts: DataFrame, path: str) -> DataFrame:
     """Store forecast rows partitioned by target_date; a rerun of a day replaces that day only.
 
-    Rows are clustered by target_date before the write so that each task writes
-    few partition folders. Returns the stored table with its declared schema.
+    Rows are range-partitioned by (target_date, series_id, ts) before the write,
+    so each task writes few day folders and no day lands in one task. Returns the
+    stored table with its declared schema.
     """
     rows = forecasts.select(*[F.col(c) for c in FORECAST_COLUMNS if c in forecasts.columns])
-    write_partitions(rows.repartition("target_date"), path, ["target_date"])
+    write_partitions(rows, path, ["target_date"], cluster=("series_id", "ts"))
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
