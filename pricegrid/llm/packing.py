@@ -31,6 +31,8 @@ K1, B = 1.2, 0.75
 #: Lower-case Latin-1 letters, then ASCII marks but the apostrophe. The tokenizer's normaliser leaves
 #: such a word as it is and its splitter cuts it between the two.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write a byte as its Latin-1 character, and unprintable ones as characters from 256 on.
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordTokenizer:
@@ -44,15 +46,20 @@ class WordTokenizer:
         self.full.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
         self.ids_of = Remembered(self._ids_of)
+        self.ids_of_part = Remembered(self._ids_of_part)
 
-    def _ids_of(self, word: str) -> bytes:
-        plain = PLAIN.fullmatch(word.lower())
-        if plain and word.isascii():
-            ids = [token.id for part in plain.groups() if part for token in self.full.model.tokenize(part)]
-        else:
-            ids = self.full.encode(word, add_special_tokens=False).ids
+    def _packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
+    def _ids_of_part(self, part: str) -> bytes:
+        named = part.encode().decode("latin-1").translate(BYTE_NAMES)
+        return self._packed([token.id for token in self.full.model.tokenize(named)] if part else [])
+
+    def _ids_of(self, word: str) -> bytes:
+        if plain := PLAIN.fullmatch(word.lower()):
+            return self.ids_of_part[plain[1]] + self.ids_of_part[plain[2]]
+        return self._packed(self.full.encode(word, add_special_tokens=False).ids)
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.ids_of.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
