@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import work_path
 
@@ -33,13 +33,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored table, or None where there is none yet. One that can't be read is an error, not an absent one."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
@@ -74,7 +70,7 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, parti
     it must be idempotent, so replaying a batch changes nothing. Only the
     partitions that ``incoming`` touches are read and rewritten.
     """
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, incoming.schema)
     rows = incoming
     if existing is not None:
         touched = touched_partitions(incoming, partition_col)
@@ -83,7 +79,7 @@ def upsert_partitions(spark: SparkSession, incoming: DataFrame, path: str, parti
     merged = merge(rows).checkpoint()
     cluster = ("series_id",) if "series_id" in merged.columns else ()
     write_partitions(merged, path, [partition_col], cluster=cluster)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 # Columns of the stored forecast table, partitioned by target_date.

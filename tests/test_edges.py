@@ -221,3 +221,45 @@ def test_normal_quantile_matches_reference_algorithm(spark):
     got = [r[0] for r in df.select(normal_quantile("p")).collect()]
     want = [statistics.NormalDist().inv_cdf(p) for p in ps]
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(got, want))
+
+
+def test_features_never_see_a_later_price(spark):
+    from pricegrid.operators.features import feature_matrix
+    from pricegrid.spec import ACTUALS, KNOWN_AHEAD
+    rows = spark.range(4 * 96).select(
+        F.lit("s").alias("series_id"), F.expr("timestamp_ntz '2026-03-02' + make_dt_interval(0, 0, 15 * id)").alias("ts"),
+        F.when(F.col("id") < 192, 900.0).otherwise(F.col("id").cast("double")).alias("target"),
+        (F.col("id") >= 192).alias("target_observed"), *(F.lit(1.0).alias(c) for c in [*KNOWN_AHEAD, *ACTUALS, "actual_wind_solar"]))
+    day = F.dayofmonth("ts")
+    got = feature_matrix(rows).groupBy(day.alias("d")).agg(
+        F.count("user_price_lag_1d").alias("lags"), F.count("user_price_ma_96").alias("means"), F.min("target").alias("low"))
+    assert {r.d: (r.lags, r.means) for r in got.collect()} == {2: (0, 0), 3: (0, 0), 4: (0, 0), 5: (96, 96)}
+
+
+def test_time_bounds_ignore_the_local_time_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+    from pricegrid.operators.quality import time_range
+    monkeypatch.setenv("TZ", "Asia/Shanghai")
+    time.tzset()
+    try:
+        rows = spark.range(96).select(F.expr("timestamp_ntz '2026-03-02' + make_dt_interval(0, 0, 15 * id)").alias("ts"))
+        assert time_range(rows, dt.datetime(2026, 3, 2, 12)).count() == 48
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_a_series_with_only_the_target_is_aligned_with_every_quantity(spark):
+    from pricegrid.operators.quality import timestamp_alignment
+    long = spark.sql("select 's' series_id, 'target_price' field_name, timestamp_ntz '2026-03-02' ts, 1.0D value")
+    assert {(r.in_both, r.only_target) for r in timestamp_alignment(long).collect()} == {(0, 1)}
+    assert timestamp_alignment(long).count() == 13
+
+
+def test_upsert_starts_from_a_batch_without_rows(spark, tmp_path):
+    from pricegrid.sources.sinks import upsert_partitions
+    rows = spark.sql("select 's' series_id, 1 v, date '2026-03-02' day")
+    same = lambda df: df.distinct()
+    assert upsert_partitions(spark, rows.limit(0), f"{tmp_path}/t", "day", same).count() == 0
+    assert upsert_partitions(spark, rows, f"{tmp_path}/t", "day", same).count() == 1
