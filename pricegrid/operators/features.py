@@ -103,12 +103,12 @@ def rest_day_lookup(rest_days: DataFrame) -> DataFrame:
 def with_holiday(df: DataFrame, rest_days: DataFrame | None) -> DataFrame:
     """Add ``is_holiday``: listed dates follow the calendar, others the weekend rule.
 
-    The calendar holds one row per listed date (a few per year), so it is
-    broadcast and the panel keeps its partitioning.
+    The calendar holds one row per listed date, a few per year, so Spark broadcasts
+    it by its size and the panel keeps its partitioning.
     """
     if rest_days is None:
         return df.withColumn("is_holiday", cal.is_weekend("ts"))
-    lookup = F.broadcast(rest_day_lookup(rest_days))
+    lookup = rest_day_lookup(rest_days)
     joined = df.join(lookup, F.to_date(df["ts"]) == lookup["_cal_date"], "left")
     return (joined.withColumn("is_holiday", cal.holiday_flag("_listed_rest", "ts"))
             .drop("_cal_date", "_listed_rest"))
@@ -125,8 +125,14 @@ def date_columns() -> dict[str, Column]:
 
 def feature_matrix(panel: DataFrame, rest_days: DataFrame | None = None, day_ahead: bool = True,
                    slots_per_day: int = SLOTS_PER_DAY) -> DataFrame:
-    """The 46 model features per (series_id, ts) of a filled, complete panel."""
+    """The 46 model features per (series_id, ts) of a filled, complete panel.
+
+    The panel fills the time before a series' first price with that price. Features must not
+    see it before it is published, so lags and rolling statistics take such slots as missing.
+    """
     df = with_holiday(_ensure_day(panel), rest_days)
+    published = F.max("target_observed").over(series_window().rowsBetween(Window.unboundedPreceding, 0))
+    df = df.withColumn("_filled_target", F.col(TARGET)).withColumn(TARGET, F.when(published, F.col(TARGET)))
     cols: dict[str, Column] = {}
     cols.update(supply_demand_columns())
     cols["load_forecast_error"] = load_forecast_error_column(slots_per_day)
@@ -136,7 +142,8 @@ def feature_matrix(panel: DataFrame, rest_days: DataFrame | None = None, day_ahe
     cols.update(rolling_price_columns(PRICE_WINDOWS, day_ahead, slots_per_day))
     cols.update(date_columns())
     cols["is_holiday"] = F.col("is_holiday")
-    base = {c: F.col(c) for c in [KEY, "ts", TARGET, "target_observed"] + KNOWN_AHEAD}
+    base = {c: F.col(c) for c in [KEY, "ts", "target_observed"] + KNOWN_AHEAD}
+    base[TARGET] = F.col("_filled_target")
     allc = {**base, **cols}
     return df.select(*[allc[c].alias(c) for c in MATRIX_COLUMNS], F.col(DAY))
 

@@ -93,7 +93,7 @@ def load_ratio_to_max(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return round_doubles(common.matrix(spark, root).select(*ft.MATRIX_COLUMNS))
+    return common.matrix(spark, root).select(*ft.MATRIX_COLUMNS)
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:
