@@ -14,7 +14,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..spec import KEY, SLOTS_PER_DAY, STEP_MINUTES
+from ..spec import KEY, PANEL_FIELDS, SLOTS_PER_DAY, STEP_MINUTES
 
 GROUP = (KEY, "field_name")
 _DATE_RE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
@@ -24,7 +24,7 @@ def _bound(value, end: bool) -> Column | None:
     if value is None:
         return None
     if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp_ntz")
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
     if isinstance(value, date):
         d = value + timedelta(days=1) if end else value
         return F.lit(d).cast("timestamp_ntz")
@@ -174,7 +174,10 @@ def timestamp_alignment(long: DataFrame, target_field: str = "target_price") ->
     per_ts = present.groupBy(KEY, "ts").agg(
         F.max((F.col("field_name") == target_field).cast("int")).alias("_in_target"),
         F.collect_set(F.when(F.col("field_name") != target_field, F.col("field_name"))).alias("_fields"))
-    fields = long.filter(F.col("field_name") != target_field).select(KEY, "field_name").distinct()
+    # A series with the target gets a row for every quantity there is, also for those it never reports.
+    all_fields = F.array(*(F.lit(f) for f in PANEL_FIELDS if f != target_field))
+    reported = F.when(F.col("field_name") == target_field, all_fields).otherwise(F.array("field_name"))
+    fields = long.select(KEY, F.explode(reported).alias("field_name")).distinct()
     target_ts = per_ts.groupBy(KEY).agg(F.sum("_in_target").alias("_n_target"))
     flagged = per_ts.select(KEY, "_in_target", F.explode("_fields").alias("field_name"))
     counts = flagged.groupBy(KEY, "field_name").agg(

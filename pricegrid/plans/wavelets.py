@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_doubles
 from ..operators import wavelet as wv
 from ..spec import KEY, TARGET
 from . import common
@@ -16,24 +15,24 @@ def _blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def swt_decompose(spark: SparkSession, root: str) -> DataFrame:
-    return round_doubles(wv.swt_decompose(_blocks(spark, root)), 9)
+    return wv.swt_decompose(_blocks(spark, root))
 
 
 def swt_reconstruct(spark: SparkSession, root: str) -> DataFrame:
     bands = wv.swt_decompose(_blocks(spark, root))
-    return round_doubles(wv.swt_reconstruct(bands), 9)
+    return wv.swt_reconstruct(bands)
 
 
 def dwt_decompose(spark: SparkSession, root: str) -> DataFrame:
     out = wv.dwt_decompose(_blocks(spark, root))
-    return round_doubles(out.select(KEY, "date", "band", "idx", "coeff"), 9)
+    return out.select(KEY, "date", "band", "idx", "coeff")
 
 
 def dwt_reconstruct(spark: SparkSession, root: str) -> DataFrame:
     blocks = _blocks(spark, root)
     coeffs = wv.dwt_decompose(blocks)
     lengths = wv.block_arrays(blocks, TARGET).select(KEY, "date", "_ts")
-    return round_doubles(wv.dwt_reconstruct(coeffs, lengths), 9)
+    return wv.dwt_reconstruct(coeffs, lengths)
 
 
 def pad_power_of_two(spark: SparkSession, root: str) -> DataFrame:
