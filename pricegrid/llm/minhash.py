@@ -51,12 +51,12 @@ def signature(text: str | None, permutations: tuple[np.ndarray, np.ndarray]) ->
 
 
 def fingerprint(text: Column, seed: int = 7) -> Column:
-    """The fingerprint of a whole text as lowercase hex digits. A missing text has that of an empty one."""
+    """The fingerprint of a whole text, 4 bytes a place. A missing text has that of an empty one."""
     permutations = _permutations(seed)
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def signatures(texts: pd.Series) -> pd.Series:
-        return pd.Series([signature(t, permutations).hex() for t in texts], dtype=object)
+        return pd.Series([signature(t, permutations) for t in texts], dtype=object)
 
     return signatures(text)
 
@@ -70,7 +70,7 @@ def likeness(a: Column, b: Column) -> Column:
     @F.pandas_udf("double")
     def agree(a: pd.Series, b: pd.Series) -> pd.Series:
         both = (a.notna() & b.notna()).to_numpy()
-        left, right = (np.frombuffer(bytes.fromhex("".join(x[both])), ">u4").reshape(-1, PLACES) for x in (a, b))
+        left, right = (np.frombuffer(b"".join(x[both]), ">u4").reshape(-1, PLACES) for x in (a, b))
         shares = np.full(len(a), None, object)
         shares[both] = (left == right).mean(axis=1)
         return pd.Series(shares)
