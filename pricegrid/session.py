@@ -1,7 +1,9 @@
-"""Session construction and the shared working folder.
+"""Session construction and the shared folders.
 
-Jobs that persist tables (snapshots, sinks, model stores) write below the
-shared folder the cluster names in ``spark.checkpoint.dir``. The folder is read
+Checkpoints that only serve a running session go to the folder that Spark makes
+for it below ``spark.checkpoint.dir``. What later sessions need (tables,
+snapshots, models, stream checkpoints) lives below ``spark.pricegrid.store.dir``,
+or below ``spark.checkpoint.dir`` itself where that is unset. Both folders are read
 from the session; a library job never invents a machine-local folder.
 """
 
@@ -11,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Names the folder of stored data; any session of the cluster must reach it.
+STORE_SETTING = "spark.pricegrid.store.dir"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -57,11 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def store_root(spark: SparkSession) -> str:
+    """The shared folder that keeps stored data between sessions."""
+    root = spark.conf.get(STORE_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (root or checkpoint_root(spark)).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_path(spark, 'store', 'features')``."""
-    return "/".join([checkpoint_root(spark), "pricegrid", *parts])
+    """A path below the folder of stored data, e.g. ``work_path(spark, 'store', 'features')``."""
+    return "/".join([store_root(spark), "pricegrid", *parts])
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder that no earlier run has used."""
+    """A path below the folder of stored data that no earlier run has used."""
     return work_path(spark, *parts, uuid.uuid4().hex)
