@@ -5,6 +5,9 @@ inputs that training rows never miss), a ``VectorAssembler`` and a
 ``GBTRegressor``. The wavelet model trains one booster per stationary wavelet
 band of the target on the same features and inverts the predicted bands per
 (series_id, day) block; bands are inverted, never summed.
+
+A fit adds trees until those rows that are marked as validation are no longer
+predicted better, and keeps the best round.
 """
 
 from __future__ import annotations
@@ -25,10 +28,12 @@ from .weights import with_weights
 # Settings of the main booster (learning rate, depth, rows per leaf, row and
 # feature sampling) and of the shallower baseline booster.
 GBT_PARAMS = {"stepSize": 0.05, "maxDepth": 12, "minInstancesPerNode": 20, "subsamplingRate": 0.8,
-              "featureSubsetStrategy": "0.8", "maxIter": 10, "seed": 42}
-BASELINE_PARAMS = {"stepSize": 0.05, "maxDepth": 8, "subsamplingRate": 0.8, "maxIter": 10, "seed": 42}
+              "featureSubsetStrategy": "0.8", "maxIter": 5000, "seed": 42}
+BASELINE_PARAMS = {"stepSize": 0.05, "maxDepth": 8, "subsamplingRate": 0.8, "maxIter": 5000, "seed": 42}
 BANDS = ["low", "high_1", "high_2"]
 PATIENCE = 50
+#: Marks training rows that only serve to end the fit.
+VALIDATION = "is_validation"
 
 
 def as_double(df: DataFrame, features: list[str]) -> DataFrame:
@@ -36,12 +41,16 @@ def as_double(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def gbt_pipeline(features: list[str], params: dict | None = None, label: str = TARGET,
-                 weight_col: str | None = None, prediction_col: str = "prediction") -> Pipeline:
+                 weight_col: str | None = None, prediction_col: str = "prediction",
+                 validate: bool = False) -> Pipeline:
     imputed = [f"_imp_{c}" for c in features]
     gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=prediction_col,
                        **(params or GBT_PARAMS))
     if weight_col:
         gbt.setWeightCol(weight_col)
+    if validate:
+        gbt.setValidationIndicatorCol(VALIDATION)
+        gbt.set(gbt.validationTol, 0.0)
     return Pipeline(stages=[
         Imputer(strategy="mean", inputCols=features, outputCols=imputed),
         VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep"),
@@ -50,13 +59,16 @@ def gbt_pipeline(features: list[str], params: dict | None = None, label: str = T
 
 def fit_gbt(train: DataFrame, features: list[str], params: dict | None = None, label: str = TARGET,
             weight_method: str = "none", prediction_col: str = "prediction") -> PipelineModel:
-    """Fit one booster on all series' training rows, optionally weighted."""
+    """Fit one booster on all series' training rows, optionally weighted by their price.
+
+    With a column ``is_validation`` the fit ends by the rows it marks, else after ``maxIter`` rounds.
+    """
     df = as_double(train, features)
     weight_col = None
     if weight_method != "none":
-        df = with_weights(df.withColumn(TARGET, F.col(label)) if label != TARGET else df, weight_method)
+        df = with_weights(df, weight_method)
         weight_col = "weight"
-    return gbt_pipeline(features, params, label, weight_col, prediction_col).fit(df)
+    return gbt_pipeline(features, params, label, weight_col, prediction_col, VALIDATION in df.columns).fit(df)
 
 
 def predict(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -90,6 +102,22 @@ def best_round(rmse: list[float], patience: int = PATIENCE) -> tuple[int, int]:
     return best, len(rmse)
 
 
+def validation_curve(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
+                     patience: int = PATIENCE) -> tuple[list[float], int]:
+    """(validation RMSE of every round run, best round): ends ``patience`` rounds after the best one.
+
+    A booster can't be continued, so one that hasn't ended is fitted again with twice the rounds;
+    with the same seed its first rounds are the same.
+    """
+    rounds = min(3 * patience, params["maxIter"])
+    while True:
+        rmse = iteration_losses(fit_gbt(train, features, {**params, "maxIter": rounds}), valid, features)
+        best, stopped = best_round(rmse, patience)
+        if stopped - best >= patience or rounds == params["maxIter"]:
+            return rmse[:stopped], best
+        rounds = min(2 * rounds, params["maxIter"])
+
+
 class WaveletGBTModel:
     """One fitted booster per wavelet band plus the feature names."""
 

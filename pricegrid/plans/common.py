@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import nan_to_null
 from ..operators.features import feature_matrix
 from ..operators.panel import build_panel
 from ..session import prepare
-from ..sources.day_sheets import ingest_day_sheets
+from ..sources.day_sheets import ingest_day_sheets, with_source_keys
 from ..sources.readings import current_actuals
-from ..sources.tables import read_table
-from ..spec import KEY
+from ..sources.tables import SLOT_COLUMNS, read_table
+from ..spec import KEY, TARGET_FIELD
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +56,13 @@ def unfilled_target(spark: SparkSession, root: str) -> DataFrame:
     """(series_id, ts, actual): the published clearing price, unfilled."""
     return (sheets_long(spark, root).filter(F.col("field_name") == "target_price")
             .select(KEY, "ts", F.col("value").alias("actual")))
+
+
+def newest_target_day(spark: SparkSession, root: str) -> dt.date:
+    """The last trade date with any published in-day clearing price."""
+    lines = with_source_keys(table(spark, root, "day_sheets"))
+    any_value = F.coalesce(*[nan_to_null(F.col(c)) for c in SLOT_COLUMNS if c != "slot_2400"]).isNotNull()
+    day = lines.filter((F.col("field_name") == TARGET_FIELD) & any_value).agg(F.max("trade_date")).first()[0]
+    if day is None:
+        raise ValueError(f"no published {TARGET_FIELD} in {root}")
+    return day

@@ -18,11 +18,13 @@ Plan shape:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import nan_to_null, round_doubles
+from ..functions.numeric import round_doubles
 from ..operators import metrics as mt
 from ..operators import models as md
 from ..operators import monitor as mn
@@ -32,14 +34,12 @@ from ..operators import splits as sp
 from ..operators.features import FEATURES, MATRIX_COLUMNS, feature_matrix
 from ..operators.panel import build_panel
 from ..sources import feature_store as fs
-from ..sources.day_sheets import ingest_day_sheets, with_source_keys
+from ..sources.day_sheets import ingest_day_sheets
 from ..sources.readings import current_actuals
-from ..sources.sinks import derived_path, path_exists, write_forecasts
-from ..sources.tables import SLOT_COLUMNS
-from ..spec import KEY, TARGET, TARGET_FIELD
+from ..sources.sinks import derived_path, path_exists, upsert_partitions, write_forecasts
+from ..spec import KEY, TARGET
 from . import common
-from .models import QUERY_ROUNDS
-from .prep import QUERY_FOLDS, QUERY_TEST_DAYS
+from .prep import N_SPLITS, TEST_DAYS
 from .quality import candidate_rows
 
 HISTORY_DAYS = 30
@@ -60,16 +60,6 @@ def _ntz(value: dt.datetime):
 
 # --- the data a forecast may see --------------------------------------------------------
 
-def newest_target_day(spark: SparkSession, root: str) -> dt.date:
-    """The last trade date with any published in-day clearing price."""
-    lines = with_source_keys(common.table(spark, root, "day_sheets"))
-    any_value = F.coalesce(*[nan_to_null(F.col(c)) for c in SLOT_COLUMNS if c != "slot_2400"]).isNotNull()
-    day = lines.filter((F.col("field_name") == TARGET_FIELD) & any_value).agg(F.max("trade_date")).first()[0]
-    if day is None:
-        raise ValueError(f"no published {TARGET_FIELD} in {root}")
-    return day
-
-
 def cut_long(spark: SparkSession, root: str, lo: dt.datetime, hi: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Sheet and actuals long rows with ts in [lo, hi]; the scans read only the days around it."""
     lines = common.table(spark, root, "day_sheets").filter(
@@ -101,7 +91,7 @@ def _require_rows(rows: DataFrame, what: str) -> DataFrame:
 
 def forecast_day_slice(spark: SparkSession, root: str, day=None, history_days: int = HISTORY_DAYS) -> DataFrame:
     """Feature rows of one day D from the history a one-day forecast needs; D defaults to the newest price day."""
-    d = as_date(day) if day is not None else newest_target_day(spark, root)
+    d = as_date(day) if day is not None else common.newest_target_day(spark, root)
     return round_doubles(_require_rows(range_features(spark, root, d, d, history_days), f"day {d}"))
 
 
@@ -124,17 +114,18 @@ def feature_store_read(spark: SparkSession, root: str, version: str | None = Non
 
 # --- fitting and rolling-origin validation --------------------------------------------------
 
-def model_params(rounds: int = QUERY_ROUNDS, params: dict | None = None) -> dict:
-    return {**md.GBT_PARAMS, "maxIter": rounds, **(params or {})}
-
-
 def fit_model(train: DataFrame, kind: str = DEFAULT_MODEL, params: dict | None = None,
               weight_method: str = "none"):
-    """Fit the wavelet-band booster (default) or a single booster on all series' rows."""
+    """Fit the wavelet-band booster (default) or a single booster on all series' rows.
+
+    The last fifth of each series' rows doesn't train: its error ends the fit.
+    """
+    train = sp.validation_tail_split(train)
+    params = {**md.GBT_PARAMS, **(params or {})}
     if kind == "wavelet_gbt":
-        return md.fit_wavelet_gbt(train, FEATURES, params or model_params(), weight_method)
+        return md.fit_wavelet_gbt(train, FEATURES, params, weight_method)
     if kind == "gbt":
-        return md.fit_gbt(train, FEATURES, params or model_params(), weight_method=weight_method)
+        return md.fit_gbt(train, FEATURES, params, weight_method=weight_method)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
@@ -144,34 +135,43 @@ def predict_rows(model, rows: DataFrame) -> DataFrame:
     return md.predict(model, rows, FEATURES)
 
 
+def overlapping_tests(test: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
+    """(first test ts, series) of groups of series whose test periods all overlap, the earliest group first.
+
+    A series that ended long ago is tested long before the others. Each group gets a model of its own,
+    so it can't shorten their training. The number of groups grows with the time that the table spans,
+    not with its series.
+    """
+    left = test.groupBy(KEY).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).checkpoint()
+    while True:
+        first, ends = left.agg(F.min("first"), F.min("last")).first()
+        if first is None:
+            return
+        yield first, left.filter(F.col("first") <= _ntz(ends)).select(KEY)
+        left = left.filter(F.col("first") > _ntz(ends))
+
+
 def run_folds(rows: DataFrame, test_days: int, n_splits: int, kind: str = DEFAULT_MODEL,
               params: dict | None = None, weight_method: str = "none"):
     """Fit and predict every kept rolling-origin fold; returns (last model, predictions, counts).
 
-    A fold trains on its rows before each series' first test row and, across
-    series, only on rows earlier than the fold's first test ts, so no fold
-    learns from its test period. Predictions carry fold, series_id, ts, target,
-    prediction and the same-slot-yesterday price.
+    Series whose test periods overlap share a model, trained on all rows of any series before the
+    first of these periods. The last model is the one trained on the latest rows. Predictions
+    carry fold, series_id, ts, target, prediction and the same-slot-yesterday price.
     """
     numbered = sp.numbered_rows(rows).checkpoint()
     preds, model = [], None
     for fold in range(n_splits):
-        part = sp.fold_rows(numbered, fold, test_days, n_splits)
-        test = part.filter(F.col("role") == "test")
-        first_test = test.agg(F.min("ts")).first()[0]
-        if first_test is None:
-            continue
-        train = part.filter((F.col("role") == "train") & (F.col("ts") < _ntz(first_test)))
-        model = fit_model(train, kind, params, weight_method)
-        pred = predict_rows(model, test).select(F.lit(fold).cast("int").alias("fold"), KEY, "ts", TARGET,
-                                                "prediction", "user_price_lag_1d")
-        preds.append(pred.checkpoint())
+        test = sp.fold_rows(numbered, fold, test_days, n_splits).filter(F.col("role") == "test")
+        for first_test, series in overlapping_tests(test):
+            train = numbered.filter(F.col("ts") < _ntz(first_test)).drop("_j", "_n")
+            model = fit_model(train, kind, params, weight_method)
+            pred = predict_rows(model, test.join(series, KEY, "left_semi"))
+            preds.append(pred.select(F.lit(fold).cast("int").alias("fold"), KEY, "ts", TARGET, "prediction",
+                                     "user_price_lag_1d").checkpoint())
     if not preds:
         raise ValueError("no rolling-origin fold fits the data")
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return model, out, sp.fold_counts(numbered, test_days, n_splits)
+    return model, reduce(DataFrame.unionByName, preds), sp.fold_counts(numbered, test_days, n_splits)
 
 
 def observed_complete_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -195,10 +195,15 @@ def fold_pooled_metrics(preds: DataFrame, counts: DataFrame, p: str = "predictio
                                     "direction_accuracy")
 
 
-def cross_validate(spark: SparkSession, root: str, test_days: int = QUERY_TEST_DAYS,
-                   n_splits: int = QUERY_FOLDS, kind: str = DEFAULT_MODEL) -> DataFrame:
-    """Per fold and series: row counts and error metrics of the fold's model on its test rows."""
-    _, preds, counts = run_folds(observed_complete_rows(spark, root), test_days, n_splits, kind)
+def cross_validate(spark: SparkSession, root: str, test_days: int = TEST_DAYS, n_splits: int = N_SPLITS,
+                   kind: str = DEFAULT_MODEL, params: dict | None = None) -> DataFrame:
+    """Per fold and series: row counts and error metrics of the fold's model on its test rows.
+
+    Keeps the last fold's model below the folder of stored data.
+    """
+    model, preds, counts = run_folds(observed_complete_rows(spark, root), test_days, n_splits, kind, params)
+    md.save_model(spark, model, validated_model_path(spark, root, kind), FEATURES,
+                  {**md.GBT_PARAMS, **(params or {}), "kind": kind})
     return round_doubles(fold_series_metrics(preds, counts))
 
 
@@ -208,6 +213,11 @@ def model_path(spark: SparkSession, root: str, kind: str = DEFAULT_MODEL) -> str
     return derived_path(spark, root, f"models/{kind}")
 
 
+def validated_model_path(spark: SparkSession, root: str, kind: str = DEFAULT_MODEL) -> str:
+    """Where cross-validation keeps its last model."""
+    return derived_path(spark, root, f"models/cross_validated/{kind}")
+
+
 def importance_table(spark: SparkSession, model) -> DataFrame:
     """(band, feature, importance) of every booster of a fitted model."""
     if isinstance(model, md.WaveletGBTModel):
@@ -221,13 +231,15 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
                                                                  "importance")
 
 
-def train_job(spark: SparkSession, root: str, test_days: int = QUERY_TEST_DAYS, n_splits: int = QUERY_FOLDS,
-              weight_method: str = "none", kind: str = DEFAULT_MODEL, version: str | None = None) -> DataFrame:
+def train_job(spark: SparkSession, root: str, test_days: int = TEST_DAYS, n_splits: int = N_SPLITS,
+              weight_method: str = "combined", kind: str = DEFAULT_MODEL, version: str | None = None,
+              params: dict | None = None, path: str | None = None) -> DataFrame:
     """Validate, build features, snapshot, cross-validate, save the last fold's model and report.
 
     Writes the validation report, the feature snapshot, the model (with its
     configuration and feature names) and its feature importances below the
-    shared folder. Returns one row per fold with its pooled test metrics.
+    folder of stored data; ``path`` names another place for the model. ``params`` change
+    settings of the booster. Returns one row per fold with its pooled test metrics.
     """
     out = derived_path(spark, root, "train")
     q.validation_report(candidate_rows(spark, root)).write.mode("overwrite").parquet(f"{out}/validation_report")
@@ -236,20 +248,20 @@ def train_job(spark: SparkSession, root: str, test_days: int = QUERY_TEST_DAYS,
     store = feature_store_path(spark, root)
     fs.write_snapshot(spark, rows, store, version)
     stored = fs.read_snapshot(spark, store, version).drop("version")
-    params = model_params()
+    params = {**md.GBT_PARAMS, **(params or {})}
     model, preds, counts = run_folds(stored, test_days, n_splits, kind, params, weight_method)
-    path = model_path(spark, root, kind)
+    path = path or model_path(spark, root, kind)
     md.save_model(spark, model, path, FEATURES, {**params, "kind": kind, "weight_method": weight_method,
                                                  "snapshot": version})
     importance_table(spark, model).write.mode("overwrite").parquet(f"{path}/importance")
     return round_doubles(fold_pooled_metrics(preds, counts))
 
 
-def ensure_model(spark: SparkSession, root: str, kind: str = DEFAULT_MODEL) -> str:
-    """The saved model of this source folder, trained first when none is stored."""
+def ensure_model(spark: SparkSession, root: str, kind: str = DEFAULT_MODEL, **training) -> str:
+    """The saved model of this source folder; where none is stored, ``train_job`` first makes it with ``training``."""
     path = model_path(spark, root, kind)
     if not path_exists(spark, f"{path}/meta"):
-        train_job(spark, root, kind=kind)
+        train_job(spark, root, kind=kind, **training)
     return path
 
 
@@ -271,7 +283,7 @@ def forecast_range(spark: SparkSession, root: str, path: str, start, end,
 def day_ahead_forecast(spark: SparkSession, root: str, path: str, day=None,
                        history_days: int = HISTORY_DAYS) -> DataFrame:
     """Forecast the 96 slots of day D (default: the day after the newest price day); stores that day."""
-    d = as_date(day) if day is not None else newest_target_day(spark, root) + dt.timedelta(days=1)
+    d = as_date(day) if day is not None else common.newest_target_day(spark, root) + dt.timedelta(days=1)
     pred = forecast_range(spark, root, path, d, d, history_days)
     stored = write_forecasts(spark, pred, forecast_table_path(spark, root))
     return round_doubles(stored.filter(F.col("target_date") == F.lit(d))
@@ -309,15 +321,23 @@ CYCLE_COLUMNS = [KEY, "forecast_date", "n_forecast", "last_eval_date", "mape", "
                  "alerts", "retrain", "reasons"]
 
 
-def daily_cycle(spark: SparkSession, root: str, path: str, day=None) -> DataFrame:
-    """Forecast day D, score issued forecasts whose prices exist, update the history, alert, decide.
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    """The scores recorded last of each series and day."""
+    latest = scores.groupBy(KEY, "eval_date").agg(F.max_by(F.struct(*scores.columns), "recorded_at").alias("_s"))
+    return latest.select("_s.*")
+
+
+def daily_cycle(spark: SparkSession, root: str, path: str, day=None, **training) -> DataFrame:
+    """Forecast day D, score issued forecasts whose prices exist, update the history, alert, decide, retrain.
 
-    New scores replace the recorded metrics of their (series, day). Returns one
+    New scores replace the recorded metrics of their (series, day); later cycles find them in the
+    stored history. If the decision for any series says so, ``train_job`` replaces the model at
+    ``path`` for the following days, with the options ``training``. Returns one
     status row per series: the day forecast and its slot count, the latest
     evaluated day with its MAPE and direction accuracy, its alerts and the
     retraining decision from the last five records.
     """
-    d = as_date(day) if day is not None else newest_target_day(spark, root) + dt.timedelta(days=1)
+    d = as_date(day) if day is not None else common.newest_target_day(spark, root) + dt.timedelta(days=1)
     forecast = day_ahead_forecast(spark, root, path, d)
     run = sc.current_run(common.table(spark, root, "forecasts"))
     scores = sc.daily_scorecard(sc.attach_actuals(run, common.unfilled_target(spark, root)))
@@ -325,9 +345,9 @@ def daily_cycle(spark: SparkSession, root: str, path: str, day=None) -> DataFram
         KEY, F.col("target_date").alias("eval_date"), "mape", "direction_accuracy", "mae", "rmse",
         F.col("n_samples").cast("int").alias("n_samples"), F.localtimestamp().alias("recorded_at"))
     logged = mn.metric_history(common.table(spark, root, "metric_log")).select(*mn.HISTORY_COLUMNS)
-    history = logged.join(new.select(KEY, "eval_date"), [KEY, "eval_date"], "left_anti").unionByName(new)
-    history = history.checkpoint()
-    history.write.mode("overwrite").partitionBy("eval_date").parquet(derived_path(spark, root, "cycle_history"))
+    kept = upsert_partitions(spark, new, derived_path(spark, root, "cycle_history"), "eval_date", _latest_scores)
+    history = (logged.join(kept, [KEY, "eval_date"], "left_anti")
+               .unionByName(kept.select(*mn.HISTORY_COLUMNS)).checkpoint())
     decided = (mn.retrain_decision(history)
                .join(history.select(KEY, "eval_date", mn.alert_column().alias("alerts")), [KEY, "eval_date"]))
     latest = decided.groupBy(KEY).agg(F.max_by(F.struct("eval_date", "mape", "direction_accuracy", "alerts",
@@ -339,4 +359,7 @@ def daily_cycle(spark: SparkSession, root: str, path: str, day=None) -> DataFram
                       F.col("s.direction_accuracy").alias("direction_accuracy"), F.col("s.alerts").alias("alerts"),
                       F.coalesce(F.col("s.retrain"), F.lit(False)).alias("retrain"),
                       F.col("s.reasons").alias("reasons")))
-    return round_doubles(status.select(*CYCLE_COLUMNS))
+    status = status.select(*CYCLE_COLUMNS).checkpoint()
+    if not status.filter("retrain").isEmpty():
+        train_job(spark, root, path=path, **training)
+    return round_doubles(status)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_doubles
@@ -14,9 +16,9 @@ from ..sources.sinks import derived_path, write_partitions
 from ..spec import KEY, TARGET
 from . import common
 
-# Periods used by the table-level jobs: a baseline and the most recent week.
-BASELINE_PERIOD = ("2026-01-01", "2026-06-23")
-RECENT_PERIOD = ("2026-06-24", "2026-06-30")
+# First and last day, both included; None leaves a side open.
+Period = tuple[dt.date | str | None, dt.date | str | None]
+RECENT_DAYS = 7
 SCALED_COLUMNS = ["sys_load_pred", "net_load"]
 
 
@@ -39,8 +41,19 @@ def retrain_decision(spark: SparkSession, root: str) -> DataFrame:
     return mn.retrain_decision(history(spark, root)).select(KEY, "eval_date", "retrain", "reasons")
 
 
-def _period_flag(start: str, end: str):
-    return (F.to_date("ts") >= F.lit(start).cast("date")) & (F.to_date("ts") <= F.lit(end).cast("date"))
+def periods(spark: SparkSession, root: str, baseline: Period | None, recent: Period | None) -> tuple[Period, Period]:
+    """The periods as given; by default the week up to the newest price day, and all days before it."""
+    if baseline and recent:
+        return baseline, recent
+    newest = common.newest_target_day(spark, root)
+    return (baseline or (None, newest - dt.timedelta(days=RECENT_DAYS)),
+            recent or (newest - dt.timedelta(days=RECENT_DAYS - 1), newest))
+
+
+def _within(period: Period) -> Column:
+    start, end = (F.lit(d).cast("date") for d in period)
+    day = F.to_date("ts")
+    return F.coalesce(day >= start, F.lit(True)) & F.coalesce(day <= end, F.lit(True))
 
 
 def feature_long(spark: SparkSession, root: str) -> DataFrame:
@@ -50,16 +63,20 @@ def feature_long(spark: SparkSession, root: str) -> DataFrame:
     ])).alias("_f")).select(KEY, "ts", "_f.feature", "_f.value")
 
 
-def psi_by_feature(spark: SparkSession, root: str) -> DataFrame:
-    out = mn.psi_by_feature(feature_long(spark, root), _period_flag(*BASELINE_PERIOD),
-                            _period_flag(*RECENT_PERIOD))
-    return round_doubles(out)
+def _psi(spark: SparkSession, root: str, baseline: Period | None, recent: Period | None) -> DataFrame:
+    return mn.psi_by_feature(feature_long(spark, root), *map(_within, periods(spark, root, baseline, recent)))
+
+
+def psi_by_feature(spark: SparkSession, root: str, baseline: Period | None = None,
+                   recent: Period | None = None) -> DataFrame:
+    """How far each feature of the recent period has moved from the baseline period."""
+    return round_doubles(_psi(spark, root, baseline, recent))
 
 
-def drift_verdict(spark: SparkSession, root: str) -> DataFrame:
-    psi = mn.psi_by_feature(feature_long(spark, root), _period_flag(*BASELINE_PERIOD),
-                            _period_flag(*RECENT_PERIOD))
-    return round_doubles(mn.drift_verdict(psi))
+def drift_verdict(spark: SparkSession, root: str, baseline: Period | None = None,
+                  recent: Period | None = None) -> DataFrame:
+    """The feature that moved most of each series, and whether that signals drift."""
+    return round_doubles(mn.drift_verdict(_psi(spark, root, baseline, recent)))
 
 
 def band_importance(spark: SparkSession, root: str, model_version: str | None = None,
@@ -67,19 +84,21 @@ def band_importance(spark: SparkSession, root: str, model_version: str | None =
     return round_doubles(ct.band_importance(common.table(spark, root, "band_gains"), model_version, aggregate))
 
 
-def _latest_importance(spark: SparkSession, root: str) -> DataFrame:
+def _importance(spark: SparkSession, root: str, model_version: str | None) -> DataFrame:
+    """Feature importance of ``model_version``, or of the latest one."""
     gains = common.table(spark, root, "band_gains")
-    latest = ct.latest_version(gains)
-    return ct.band_importance(gains.join(latest, "model_version", "left_semi"))
+    if model_version is not None:
+        return ct.band_importance(gains, model_version)
+    return ct.band_importance(gains.join(ct.latest_version(gains), "model_version", "left_semi"))
 
 
-def top_features(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return round_doubles(ct.top_features(_latest_importance(spark, root), n))
+def top_features(spark: SparkSession, root: str, n: int = 10, model_version: str | None = None) -> DataFrame:
+    return round_doubles(ct.top_features(_importance(spark, root, model_version), n))
 
 
-def feature_catalog_current(spark: SparkSession, root: str) -> DataFrame:
+def feature_catalog_current(spark: SparkSession, root: str, model_version: str | None = None) -> DataFrame:
     cat = common.table(spark, root, "feature_catalog")
-    return round_doubles(ct.catalog_with_importance(cat, _latest_importance(spark, root)))
+    return round_doubles(ct.catalog_with_importance(cat, _importance(spark, root, model_version)))
 
 
 def select_features(spark: SparkSession, root: str, category: str | None = None) -> DataFrame:
@@ -90,11 +109,13 @@ def select_features(spark: SparkSession, root: str, category: str | None = None)
     return round_doubles(m.select(KEY, "ts", TARGET, *cols))
 
 
-def scale_standard(spark: SparkSession, root: str) -> DataFrame:
+def scale_standard(spark: SparkSession, root: str, fit_period: Period | None = None,
+                   apply_period: Period | None = None) -> DataFrame:
     m = common.matrix(spark, root).select(KEY, "ts", *SCALED_COLUMNS)
-    return round_doubles(sc.scale_standard(m, SCALED_COLUMNS, BASELINE_PERIOD, RECENT_PERIOD))
+    return round_doubles(sc.scale_standard(m, SCALED_COLUMNS, *periods(spark, root, fit_period, apply_period)))
 
 
-def scale_minmax(spark: SparkSession, root: str) -> DataFrame:
+def scale_minmax(spark: SparkSession, root: str, fit_period: Period | None = None,
+                 apply_period: Period | None = None) -> DataFrame:
     m = common.matrix(spark, root).select(KEY, "ts", *SCALED_COLUMNS)
-    return round_doubles(sc.scale_minmax(m, SCALED_COLUMNS, BASELINE_PERIOD, RECENT_PERIOD))
+    return round_doubles(sc.scale_minmax(m, SCALED_COLUMNS, *periods(spark, root, fit_period, apply_period)))

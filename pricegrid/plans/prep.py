@@ -11,21 +11,21 @@ from ..operators.weights import with_weights
 from ..spec import KEY
 from . import common
 
-# The test tables span a few weeks at small scale; queries use short folds.
-QUERY_TEST_DAYS = 1
-QUERY_FOLDS = 3
+# Test days of a split, and folds of a validation.
+TEST_DAYS = 30
+N_SPLITS = 5
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return sp.complete_rows(common.matrix(spark, root))
 
 
-def holdout_split(spark: SparkSession, root: str, test_days: int = QUERY_TEST_DAYS) -> DataFrame:
+def holdout_split(spark: SparkSession, root: str, test_days: int = TEST_DAYS) -> DataFrame:
     return sp.holdout_split(training_rows(spark, root), test_days).select(KEY, "ts", "role")
 
 
-def rolling_origin_splits(spark: SparkSession, root: str, test_days: int = QUERY_TEST_DAYS,
-                          n_splits: int = QUERY_FOLDS) -> DataFrame:
+def rolling_origin_splits(spark: SparkSession, root: str, test_days: int = TEST_DAYS,
+                          n_splits: int = N_SPLITS) -> DataFrame:
     return sp.rolling_origin_splits(training_rows(spark, root), test_days, n_splits) \
         .select("fold", KEY, "ts", "role")
 

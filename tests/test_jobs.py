@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pricegrid.functions.numeric import round_doubles
 from pricegrid.operators import models as md
 from pricegrid.operators import profile as pf
 from pricegrid.operators.features import FEATURES, MATRIX_COLUMNS
+from pricegrid.operators.sarima import sarima_forecast
 from pricegrid.plans import common, jobs
 from pricegrid.sources import feature_store as fs
 from pricegrid.sources.tables import SCHEMAS, SLOT_COLUMNS
@@ -84,7 +86,7 @@ def test_absent_snapshot_is_an_error(spark, sf001):
 
 
 def test_day_slice_equals_whole_history_features_of_that_day(spark, sf001):
-    day = jobs.newest_target_day(spark, sf001) - dt.timedelta(days=1)
+    day = common.newest_target_day(spark, sf001) - dt.timedelta(days=1)
     got = jobs.forecast_day_slice(spark, sf001, day).toPandas()
     whole = round_doubles(common.matrix(spark, sf001).filter(F.to_date("ts") == F.lit(day))
                           .select(*MATRIX_COLUMNS)).toPandas()
@@ -100,13 +102,13 @@ def test_empty_day_is_an_error(spark, sf001):
 @pytest.fixture(scope="module")
 def folds(spark, sf001):
     rows = jobs.observed_complete_rows(spark, sf001)
-    return jobs.run_folds(rows, test_days=1, n_splits=3, kind="gbt")
+    return jobs.run_folds(rows, test_days=1, n_splits=3, kind="gbt", params={"maxIter": 10})
 
 
 def test_folds_beat_same_slot_yesterday(spark, data_dir):
     # The 0.01 tables span two weeks, too short to learn from; the 0.1 tables span months.
     rows = jobs.observed_complete_rows(spark, f"{data_dir}/sf0.1")
-    _, preds, counts = jobs.run_folds(rows, test_days=7, n_splits=3, kind="gbt")
+    _, preds, counts = jobs.run_folds(rows, test_days=7, n_splits=3, kind="gbt", params={"maxIter": 10})
     model = jobs.fold_pooled_metrics(preds, counts).toPandas().set_index("fold")
     naive = jobs.fold_pooled_metrics(preds, counts, p="user_price_lag_1d").toPandas().set_index("fold")
     assert len(model) == 3
@@ -132,7 +134,7 @@ def test_backtest_days_equal_single_day_forecasts(spark, sf001, folds, tmp_path)
     model, _, _ = folds
     path = str(tmp_path / "model")
     md.save_model(spark, model, path, FEATURES, {"kind": "gbt"})
-    end = jobs.newest_target_day(spark, sf001)
+    end = common.newest_target_day(spark, sf001)
     start = end - dt.timedelta(days=1)
     bt = jobs.backtest_range(spark, sf001, path, start, end).toPandas()
     stored = spark.read.parquet(jobs.forecast_table_path(spark, sf001))
@@ -147,3 +149,40 @@ def test_backtest_days_equal_single_day_forecasts(spark, sf001, folds, tmp_path)
     assert set(pooled["series_id"]) == set(daily.loc[daily["evaluated"], "series_id"])
     assert pooled["series_id"].is_unique
     assert (bt.loc[bt["evaluated"], "n_samples"] > 0).all()
+
+
+def test_ended_series_does_not_shorten_training_of_others(spark):
+    # Made-up periods: B ends before the others are tested, C overlaps A.
+    day = dt.datetime(2026, 3, 1)
+    tests = {"A": (20, 22), "B": (5, 7), "C": (21, 23), "D": (22.5, 24)}
+    rows = [(k, day + dt.timedelta(days=d)) for k, ends in tests.items() for d in ends]
+    groups = [((first - day).days, {r[0] for r in series.collect()})
+              for first, series in jobs.overlapping_tests(spark.createDataFrame(rows, "series_id string, ts timestamp_ntz"))]
+    assert groups == [(5, {"B"}), (20, {"A", "C"}), (22, {"D"})]
+
+
+def test_booster_stops_by_its_validation_rows(spark):
+    # Made-up rows: noise around a step, which few trees learn.
+    rng = np.random.default_rng(1)
+    x = rng.random(600)
+    rows = [(float(a), float((a > 0.5) * 10 + e), i % 4 == 0) for i, (a, e) in enumerate(zip(x, rng.normal(0, 3, 600)))]
+    train = spark.createDataFrame(rows, "x double, target double, is_validation boolean")
+    model = md.fit_gbt(train, ["x"], {"maxIter": 200, "maxDepth": 4, "stepSize": 0.5, "seed": 1})
+    assert 1 <= model.stages[-1].getNumTrees < 200
+
+
+def test_validation_curve_ends_after_patience(spark):
+    rng = np.random.default_rng(2)
+    rows = spark.createDataFrame([(float(a), float((a > 0.5) * 10 + e)) for a, e in zip(rng.random(400), rng.normal(0, 3, 400))],
+                                 "x double, target double")
+    params = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.5, "seed": 1}
+    rmse, best = md.validation_curve(rows.limit(300), rows.subtract(rows.limit(300)), ["x"], params, patience=4)
+    assert len(rmse) == best + 4 and rmse[best - 1] == min(rmse)
+
+
+def test_series_too_short_for_seasonal_model_has_nulls(spark):
+    start = dt.datetime(2026, 3, 1)
+    panel = spark.createDataFrame([("S", start + i * dt.timedelta(minutes=15), 50.0) for i in range(192)],
+                                  "series_id string, ts timestamp_ntz, target double")
+    got = sarima_forecast(panel, "2026-03-03 00:00:00").collect()
+    assert len(got) == 96 and {(r.prediction, r.aic, r.bic) for r in got} == {(None, None, None)}
