@@ -66,3 +66,11 @@ def newest_target_day(spark: SparkSession, root: str) -> dt.date:
     if day is None:
         raise ValueError(f"no published {TARGET_FIELD} in {root}")
     return day
+
+
+def newest_plan_day(spark: SparkSession, root: str) -> dt.date:
+    """The last trade date of any sheet line."""
+    day = table(spark, root, "day_sheets").agg(F.max("trade_date")).first()[0]
+    if day is None:
+        raise ValueError(f"no day sheets in {root}")
+    return day

@@ -6,10 +6,9 @@ Plan shape:
 - Training reads the feature snapshot it has just stored, so the k fold fits
   scan Parquet instead of recomputing the panel, and every fold is one
   distributed fit over all series.
-- A forecast of days [start, end] builds the panel and features once, from
-  the data in [start - history_days, end + 1 day 00:00] only. The cut is
-  pushed to the scans (``trade_date`` of the sheets, ``ts`` of the readings).
-  A single-day forecast is the same computation with start = end.
+- A forecast of days [start, end] reads only the data of these days and the
+  ``history_days`` before them: the cut is pushed to the scans (``trade_date`` of
+  the sheets, ``ts`` of the readings). Each day gets features from its own history.
 - Scores use the published, unfilled clearing price; pooled figures are
   aggregated from per-series windows, so no fold, day or series is ever
   sorted or collected in one task as a whole.
@@ -37,7 +36,7 @@ from ..sources import feature_store as fs
 from ..sources.day_sheets import ingest_day_sheets
 from ..sources.readings import current_actuals
 from ..sources.sinks import derived_path, path_exists, upsert_partitions, write_forecasts
-from ..spec import KEY, TARGET
+from ..spec import KEY, TARGET, TARGET_FIELD
 from . import common
 from .prep import N_SPLITS, TEST_DAYS
 from .quality import candidate_rows
@@ -72,14 +71,32 @@ def cut_long(spark: SparkSession, root: str, lo: dt.datetime, hi: dt.datetime) -
     return sheets, actuals
 
 
-def range_features(spark: SparkSession, root: str, start, end, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Feature rows of the days [start, end], built only from data of the cut before and through them."""
+def range_features(spark: SparkSession, root: str, start, end, history_days: int = HISTORY_DAYS,
+                   before_prices: bool = False) -> DataFrame:
+    """Feature rows of the days [start, end], each built only from its own cut of the data.
+
+    The cut of day D holds D and the ``history_days`` before it, so a day has the same features in any range.
+    Every row is copied to the days that it is history of, and each series and day is then a
+    series of its own: long ranges spread over many tasks. With ``before_prices``, prices of D and later are
+    taken as missing, as they are when D is forecast.
+    """
     start, end = as_date(start), as_date(end)
     lo = dt.datetime.combine(start - dt.timedelta(days=history_days), dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    panel = build_panel(*cut_long(spark, root, lo, hi), keep_day=True)
+    # A day's midnight also closes the day before.
+    first = F.greatest(F.to_date(F.col("ts") - F.expr("INTERVAL 1 SECOND")), F.lit(start))
+    last = F.least(F.date_add(F.to_date("ts"), history_days), F.lit(end))
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        dealt = rows.filter(first <= last).withColumn("_for", F.explode(F.sequence(first, last)))
+        hidden = F.lit(before_prices) & (F.col("field_name") == TARGET_FIELD) & (F.to_date("ts") >= F.col("_for"))
+        return dealt.select(F.struct(KEY, F.col("_for").alias("day")).alias(KEY), "field_name", "ts",
+                            F.when(~hidden, F.col("value")).alias("value"))
+
+    panel = build_panel(*map(by_day, cut_long(spark, root, lo, hi)), keep_day=True)
     m = feature_matrix(panel, common.table(spark, root, "rest_days"), day_ahead=True)
-    return m.filter(F.to_date("ts").between(F.lit(start), F.lit(end))).select(*MATRIX_COLUMNS)
+    return (m.filter(F.to_date("ts") == F.col(f"{KEY}.day")).withColumn(KEY, F.col(f"{KEY}.{KEY}"))
+            .select(*MATRIX_COLUMNS))
 
 
 def _require_rows(rows: DataFrame, what: str) -> DataFrame:
@@ -274,7 +291,8 @@ def forecast_table_path(spark: SparkSession, root: str) -> str:
 def forecast_range(spark: SparkSession, root: str, path: str, start, end,
                    history_days: int = HISTORY_DAYS) -> DataFrame:
     """Model forecasts of every slot of the days [start, end] for every series with panel rows."""
-    rows = _require_rows(range_features(spark, root, start, end, history_days), f"days {start}..{end}")
+    rows = _require_rows(range_features(spark, root, start, end, history_days, before_prices=True),
+                         f"days {start}..{end}")
     scored = md.score_saved(spark, path, rows)
     return scored.select(KEY, F.to_date("ts").alias("target_date"), "ts",
                          F.col("prediction").alias("predicted"))
@@ -282,8 +300,8 @@ def forecast_range(spark: SparkSession, root: str, path: str, start, end,
 
 def day_ahead_forecast(spark: SparkSession, root: str, path: str, day=None,
                        history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Forecast the 96 slots of day D (default: the day after the newest price day); stores that day."""
-    d = as_date(day) if day is not None else common.newest_target_day(spark, root) + dt.timedelta(days=1)
+    """Forecast the 96 slots of day D (default: the newest day whose plans are out); stores that day."""
+    d = as_date(day) if day is not None else common.newest_plan_day(spark, root)
     pred = forecast_range(spark, root, path, d, d, history_days)
     stored = write_forecasts(spark, pred, forecast_table_path(spark, root))
     return round_doubles(stored.filter(F.col("target_date") == F.lit(d))
@@ -337,7 +355,7 @@ def daily_cycle(spark: SparkSession, root: str, path: str, day=None, **training)
     evaluated day with its MAPE and direction accuracy, its alerts and the
     retraining decision from the last five records.
     """
-    d = as_date(day) if day is not None else common.newest_target_day(spark, root) + dt.timedelta(days=1)
+    d = as_date(day) if day is not None else common.newest_plan_day(spark, root)
     forecast = day_ahead_forecast(spark, root, path, d)
     run = sc.current_run(common.table(spark, root, "forecasts"))
     scores = sc.daily_scorecard(sc.attach_actuals(run, common.unfilled_target(spark, root)))

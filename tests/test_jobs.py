@@ -1,6 +1,7 @@
 """Model jobs and stores: laws that hold whatever the data, on the small tables."""
 
 import datetime as dt
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pricegrid.operators.sarima import sarima_forecast
 from pricegrid.plans import common, jobs
 from pricegrid.sources import feature_store as fs
 from pricegrid.sources.tables import SCHEMAS, SLOT_COLUMNS
+from pricegrid.spec import TARGET_FIELD
 from tests.compare import mismatches
 
 
@@ -186,3 +188,20 @@ def test_series_too_short_for_seasonal_model_has_nulls(spark):
                                   "series_id string, ts timestamp_ntz, target double")
     got = sarima_forecast(panel, "2026-03-03 00:00:00").collect()
     assert len(got) == 96 and {(r.prediction, r.aic, r.bic) for r in got} == {(None, None, None)}
+
+
+def test_forecast_features_ignore_prices_of_the_day_and_the_range(spark, sf001, tmp_path):
+    day = common.newest_target_day(spark, sf001) - dt.timedelta(days=1)
+    # Made-up prices from that day on.
+    sheets = spark.read.parquet(f"{sf001}/day_sheets.parquet")
+    later = (F.col("trade_date") >= F.lit(day)) & F.col("file_path").contains(TARGET_FIELD)
+    changed = sheets.select(*[F.when(later, F.lit(900.0)).otherwise(F.col(c)).alias(c)
+                              if c in SLOT_COLUMNS and c != "slot_0000" else F.col(c) for c in sheets.columns])
+    changed.write.parquet(f"{tmp_path}/day_sheets.parquet")
+    for name in ("readings", "rest_days"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    want = jobs.range_features(spark, sf001, day, day, 5, before_prices=True).toPandas()
+    got = jobs.range_features(spark, str(tmp_path), day, day, 5, before_prices=True).toPandas()
+    assert len(want) > 0 and mismatches(got, want) == []
+    longer = jobs.range_features(spark, sf001, day - dt.timedelta(days=2), day, 5, before_prices=True)
+    assert mismatches(longer.filter(F.to_date("ts") == F.lit(day)).toPandas(), want) == []
