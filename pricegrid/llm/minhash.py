@@ -3,6 +3,9 @@
 A fingerprint holds, for each of several random permutations of 32-bit hashes, the
 smallest value among a text's word shingles. Two texts agree in a place as often as their
 sets of shingles overlap, so the share of equal places estimates their Jaccard similarity.
+
+A search cuts fingerprints into bands. Texts that agree in a whole band are candidates, and their
+shingles decide: at a similarity of 0.8, one pair in twenty million shares no band.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricegrid.llm.store import computed
+
 PLACES, BAND, SHINGLE = 128, 4, 5
 #: Shingles permuted at a time; texts may be of any length.
 BLOCK = 2048
@@ -76,3 +81,52 @@ def likeness(a: Column, b: Column) -> Column:
         return pd.Series(shares)
 
     return agree(a, b)
+
+
+def jaccard(a: Column, b: Column) -> Column:
+    """The exact share of word shingles that two texts have in common; 0 if neither has any."""
+
+    @F.pandas_udf("double")
+    def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
+        shares = []
+        for x, y in zip(a, b):
+            x, y = np.unique(shingle_hashes(x)), np.unique(shingle_hashes(y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            shares.append(both / max(len(x) + len(y) - both, 1))
+        return pd.Series(shares, dtype=float)
+
+    return overlap(a, b)
+
+
+def _banded(texts: DataFrame, name: str) -> DataFrame:
+    """One row for each band of a text's fingerprint."""
+    width = 4 * BAND
+    parts = F.array(*(F.substring("print", at + 1, width) for at in range(0, 4 * PLACES, width)))
+    return texts.select(F.col("text_id").alias(name), F.posexplode(parts).alias("band", "part"))
+
+
+def search(queries: DataFrame, docs: DataFrame, at_least: float = 0.8, id_col: str = "doc_id",
+           text: str = "text") -> DataFrame:
+    """(query_id, doc_id, similarity): all ``docs`` that are near-duplicates of a query text.
+
+    Equal texts are compared once and share the result; a query that is itself in ``docs`` finds itself.
+    Texts without words, missing ones too, find nothing. Rows of one id and text count once, and
+    a missing id stays missing. The result grows with the copies that the queries have, so take a part of a
+    corpus as queries, not all of it.
+    """
+    def members(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.col(id_col).alias(name), F.sha2(F.col(text), 256).alias("text_id")).distinct()
+
+    def texts(rows: DataFrame) -> DataFrame:
+        each = rows.select(F.sha2(F.col(text), 256).alias("text_id"), F.col(text).alias("text")).where(F.col("text").rlike("[^ \\t-\\r]"))
+        return computed(each.dropDuplicates(["text_id"]).withColumn("print", fingerprint(F.col("text"))))
+
+    asked, known = texts(queries), texts(docs)
+    candidates = _banded(asked, "asked").join(_banded(known, "known"), ["band", "part"]).select("asked", "known").distinct()
+    pairs = (candidates.join(asked.select(F.col("text_id").alias("asked"), F.col("text").alias("a")), "asked")
+             .join(known.select(F.col("text_id").alias("known"), F.col("text").alias("b")), "known")
+             .select("asked", "known", jaccard(F.col("a"), F.col("b")).alias("similarity"))
+             .where(F.col("similarity") >= at_least))
+    return (pairs.join(members(queries, "query_id").withColumnRenamed("text_id", "asked"), "asked")
+            .join(members(docs, "doc_id").withColumnRenamed("text_id", "known"), "known")
+            .select("query_id", "doc_id", "similarity"))

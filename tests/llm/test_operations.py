@@ -177,6 +177,28 @@ def test_likeness_estimates_jaccard(odd, empty):
     assert empty.select(minhash.fingerprint(F.col("text"))).count() == 0
 
 
+def test_search_finds_what_comparing_all_texts_finds(spark, odd, empty):
+    rng = random.Random(4)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([30, 200, 600]))]
+        texts.append(" ".join(words))
+        for changes in (0, 1, 2, 5, 12):
+            edited = list(words)
+            for at in rng.sample(range(len(words)), changes):
+                edited[at] = "new"
+            texts.append(" ".join(edited))
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], "doc_id long, text string, band string, part string")
+    sets = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    want = {(i, j) for i in range(0, len(texts), 3) for j in range(len(texts))
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    got = [(r.query_id, r.doc_id) for r in minhash.search(docs.where("doc_id % 3 = 0"), docs).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 40
+    found = minhash.search(odd, odd).collect()
+    assert {(r.query_id, r.doc_id) for r in found} >= {(4, 5), (5, 4), (3, 3)} and all(r.query_id not in (0, 1, 2) for r in found)
+    assert minhash.search(empty, odd).count() == minhash.search(odd, empty).count() == 0
+
+
 def test_pieces_hold_every_token_once(odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     full = packing.load(path).full
