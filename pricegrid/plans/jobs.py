@@ -32,6 +32,7 @@ from ..operators import scoring as sc
 from ..operators import splits as sp
 from ..operators.features import FEATURES, MATRIX_COLUMNS, feature_matrix
 from ..operators.panel import build_panel
+from ..operators.sarima import sarima_by_day
 from ..sources import feature_store as fs
 from ..sources.day_sheets import ingest_day_sheets
 from ..sources.readings import current_actuals
@@ -321,18 +322,46 @@ def backtest_range(spark: SparkSession, root: str, path: str, start, end,
     pred = forecast_range(spark, root, path, start, end, history_days).checkpoint()
     write_forecasts(spark, pred, forecast_table_path(spark, root))
     attached = sc.attach_actuals(pred, common.unfilled_target(spark, root)).checkpoint()
+    return _export_backtest(round_doubles(_backtest_scores(attached)), derived_path(spark, root, f"backtest/{start}_{end}"))
+
+
+def _backtest_scores(attached: DataFrame) -> DataFrame:
+    """Scores per series and day, and pooled per series with no date."""
     daily = sc.daily_scorecard(attached).select(*BACKTEST_COLUMNS)
     pooled = sc.pooled_scorecard(attached).select(
         KEY, F.lit(None).cast("date").alias("target_date"), "n_samples",
         (F.col("n_samples") > 0).alias("evaluated"), "mae", "rmse", "mape", "direction_accuracy")
-    result = round_doubles(daily.unionByName(pooled))
-    out = derived_path(spark, root, f"backtest/{start}_{end}")
+    return daily.unionByName(pooled)
+
+
+def _export_backtest(result: DataFrame, out: str) -> DataFrame:
     (result.filter(F.col("target_date").isNotNull()).write.mode("overwrite").option("header", True)
      .csv(f"{out}/per_day_csv"))
     result.filter(F.col("target_date").isNull()).write.mode("overwrite").json(f"{out}/pooled_json")
     return result
 
 
+def sarima_backtest(spark: SparkSession, root: str, start, end) -> DataFrame:
+    """Forecast and score every day of [start, end] with a seasonal ARIMA model per series.
+
+    Every series that has price lines gets a row for each day and a pooled one, without scores where
+    nothing could be forecast or compared. Stores and exports as ``backtest_range`` does.
+    """
+    start, end = as_date(start), as_date(end)
+    prices = common.unfilled_target(spark, root).checkpoint()
+    pred = sarima_by_day(prices, start, end).checkpoint()
+    write_forecasts(spark, pred, derived_path(spark, root, "sarima_forecasts"))
+    scores = _backtest_scores(sc.attach_actuals(pred, prices))
+    days = F.sequence(F.lit(start), F.lit(end))
+    wanted = prices.select(KEY).distinct().select(KEY, F.explode(F.concat(days, F.array(F.lit(None).cast("date")))).alias("_day"))
+    rows = (wanted.join(scores.withColumnRenamed(KEY, "_series"),
+                        (F.col(KEY) == F.col("_series")) & F.col("target_date").eqNullSafe(F.col("_day")), "left")
+            .withColumns({"target_date": F.col("_day"), "n_samples": F.coalesce("n_samples", F.lit(0).cast("long")),
+                          "evaluated": F.coalesce("evaluated", F.lit(False))}))
+    return _export_backtest(round_doubles(rows.select(*BACKTEST_COLUMNS)),
+                            derived_path(spark, root, f"sarima_backtest/{start}_{end}"))
+
+
 # --- the daily cycle -------------------------------------------------------------------------
 
 CYCLE_COLUMNS = [KEY, "forecast_date", "n_forecast", "last_eval_date", "mape", "direction_accuracy",

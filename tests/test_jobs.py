@@ -12,7 +12,7 @@ from pricegrid.functions.numeric import round_doubles
 from pricegrid.operators import models as md
 from pricegrid.operators import profile as pf
 from pricegrid.operators.features import FEATURES, MATRIX_COLUMNS
-from pricegrid.operators.sarima import sarima_forecast
+from pricegrid.operators.sarima import sarima_by_day, sarima_forecast
 from pricegrid.plans import common, jobs
 from pricegrid.sources import feature_store as fs
 from pricegrid.sources.tables import SCHEMAS, SLOT_COLUMNS
@@ -205,3 +205,22 @@ def test_forecast_features_ignore_prices_of_the_day_and_the_range(spark, sf001,
     assert len(want) > 0 and mismatches(got, want) == []
     longer = jobs.range_features(spark, sf001, day - dt.timedelta(days=2), day, 5, before_prices=True)
     assert mismatches(longer.filter(F.to_date("ts") == F.lit(day)).toPandas(), want) == []
+
+
+def test_seasonal_backtest_repeats_a_repeating_day_and_ignores_later_prices(spark):
+    # Made-up prices: R repeats each day, N is noisy, S is too short to fit.
+    first, step = dt.datetime(2026, 3, 1), dt.timedelta(minutes=15)
+    noise = np.random.default_rng(3).normal(0, 5, 960)
+    rows = [("R", first + i * step, float(i % 96)) for i in range(960) if i != 500]
+    rows += [("N", first + i * step, float(50 + 20 * np.sin(i * np.pi / 48) + noise[i])) for i in range(960)]
+    rows += [("S", first + i * step, 1.0) for i in range(700, 960)]
+    prices = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, actual double")
+    days = dt.date(2026, 3, 9), dt.date(2026, 3, 10)
+    got = sarima_by_day(prices.filter("NOT (series_id = 'R' AND ts = '2026-03-06 05:00:00')"), *days).toPandas()
+    assert got.groupby("series_id").size().to_dict() == {"N": 192, "R": 192}
+    later = F.col("ts") >= F.lit("2026-03-10").cast("timestamp_ntz")
+    changed = sarima_by_day(prices.withColumn("actual", F.when(later, 900.0).otherwise(F.col("actual"))), *days).toPandas()
+    assert mismatches(got[got.series_id == "N"], changed[changed.series_id == "N"]) == []
+    whole = spark.createDataFrame([("R", first + i * step, float(i % 96)) for i in range(960)], prices.schema)
+    repeated = sarima_by_day(whole, *days).toPandas().sort_values("ts")
+    assert np.allclose(repeated["predicted"], np.tile(np.arange(96.0), 2), atol=1e-6)
