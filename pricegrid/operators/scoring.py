@@ -1,8 +1,7 @@
 """Scoring of issued forecasts against published prices, and the report tables.
 
-Forecast rows and the published prices are both hash-partitioned by
-``series_id``; the current-run filter, the join on (series_id, ts) and the
-per-day metrics then run without a further shuffle.
+Forecasts are narrow rows, so they are shuffled by (series_id, day) and by (series_id, ts) as each step
+needs it: a long series spreads over many tasks. Only pooled figures gather a series.
 """
 
 from __future__ import annotations
@@ -25,8 +24,7 @@ POOLED_COLUMNS = [KEY, "n_days", "n_samples", "mae", "rmse", "mape", "smape", "r
 def current_run(forecasts: DataFrame) -> DataFrame:
     """Forecast rows of the latest issue of each (series_id, target_date)."""
     w = Window.partitionBy(KEY, "target_date")
-    return (forecasts.repartition(KEY)
-            .withColumn("_latest", F.max("issued_at").over(w))
+    return (forecasts.withColumn("_latest", F.max("issued_at").over(w))
             .filter(F.col("issued_at") == F.col("_latest")).drop("_latest"))
 
 

@@ -22,9 +22,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def sheets_long(spark: SparkSession, root: str, null_wins: bool = False) -> DataFrame:
+def sheets_long(spark: SparkSession, root: str, null_wins: bool = False, by_series: bool = False) -> DataFrame:
     """The canonical long series of the day sheets."""
-    return ingest_day_sheets(table(spark, root, "day_sheets"), null_wins=null_wins)
+    return ingest_day_sheets(table(spark, root, "day_sheets"), null_wins=null_wins, by_series=by_series)
 
 
 def actuals(spark: SparkSession, root: str, by_series: bool = False) -> DataFrame:
@@ -32,7 +32,7 @@ def actuals(spark: SparkSession, root: str, by_series: bool = False) -> DataFram
     return current_actuals(table(spark, root, "readings"), by_series=by_series)
 
 
-def actuals_long(spark: SparkSession, root: str, by_series: bool = True) -> DataFrame:
+def actuals_long(spark: SparkSession, root: str, by_series: bool = False) -> DataFrame:
     return actuals(spark, root, by_series).select(KEY, "field_name", "ts", "value")
 
 
@@ -42,8 +42,8 @@ def all_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, root: str, strategy: str = "ffill", keep_day: bool = False) -> DataFrame:
-    return build_panel(sheets_long(spark, root), actuals_long(spark, root), strategy=strategy,
-                       keep_day=keep_day)
+    return build_panel(sheets_long(spark, root, by_series=True), actuals_long(spark, root, by_series=True),
+                       strategy=strategy, keep_day=keep_day)
 
 
 def matrix(spark: SparkSession, root: str, day_ahead: bool = True) -> DataFrame:

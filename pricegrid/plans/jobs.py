@@ -67,7 +67,7 @@ def cut_long(spark: SparkSession, root: str, lo: dt.datetime, hi: dt.datetime) -
     sheets = ingest_day_sheets(lines).filter(F.col("ts").between(_ntz(lo), _ntz(hi)))
     readings = common.table(spark, root, "readings").filter(
         F.col("ts").between(_ntz(lo - dt.timedelta(days=1)), _ntz(hi + dt.timedelta(days=1))))
-    actuals = (current_actuals(readings, by_series=True).select(KEY, "field_name", "ts", "value")
+    actuals = (current_actuals(readings).select(KEY, "field_name", "ts", "value")
                .filter(F.col("ts").between(_ntz(lo), _ntz(hi))))
     return sheets, actuals
 

@@ -50,14 +50,15 @@ def with_source_keys(lines: DataFrame) -> DataFrame:
             .withColumn("field_name", F.regexp_replace(name, r"\.csv$", "")))
 
 
-def keep_last_line(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
+def keep_last_line(lines: DataFrame, order_col: str = "line_no", by_series: bool = False) -> DataFrame:
     """Of several lines for one (file, trade_date), keep the last in file order.
 
-    The update-time column is not consulted. The lines are hash-partitioned by
-    series_id, so the merge of candidates and a later panel reuse the partitioning.
+    The update-time column is not consulted. With ``by_series`` the lines are hash-partitioned by
+    series_id first, so the merge of candidates and a later panel reuse the partitioning; otherwise
+    the days of a series spread over many tasks.
     """
     w = Window.partitionBy(KEY, "field_name", "file_path", "trade_date").orderBy(F.desc(order_col))
-    return (lines.repartition(KEY)
+    return ((lines.repartition(KEY) if by_series else lines)
             .withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))
@@ -102,9 +103,9 @@ def merge_candidates(cands: DataFrame, null_wins: bool = False) -> DataFrame:
     return cands.groupBy(KEY, "field_name", "ts").agg(value.alias("value"))
 
 
-def ingest_day_sheets(lines: DataFrame, null_wins: bool = False) -> DataFrame:
+def ingest_day_sheets(lines: DataFrame, null_wins: bool = False, by_series: bool = False) -> DataFrame:
     """Sheet lines to the canonical long series (series_id, field_name, ts, value)."""
-    kept = keep_last_line(with_source_keys(lines))
+    kept = keep_last_line(with_source_keys(lines), by_series=by_series)
     return merge_candidates(slot_candidates(kept), null_wins=null_wins)
 
 
