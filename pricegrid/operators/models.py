@@ -13,6 +13,7 @@ predicted better, and keeps the best round.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -41,16 +42,12 @@ def as_double(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def gbt_pipeline(features: list[str], params: dict | None = None, label: str = TARGET,
-                 weight_col: str | None = None, prediction_col: str = "prediction",
-                 validate: bool = False) -> Pipeline:
+                 weight_col: str | None = None, prediction_col: str = "prediction") -> Pipeline:
     imputed = [f"_imp_{c}" for c in features]
     gbt = GBTRegressor(featuresCol="_features", labelCol=label, predictionCol=prediction_col,
                        **(params or GBT_PARAMS))
     if weight_col:
         gbt.setWeightCol(weight_col)
-    if validate:
-        gbt.setValidationIndicatorCol(VALIDATION)
-        gbt.set(gbt.validationTol, 0.0)
     return Pipeline(stages=[
         Imputer(strategy="mean", inputCols=features, outputCols=imputed),
         VectorAssembler(inputCols=imputed, outputCol="_features", handleInvalid="keep"),
@@ -61,14 +58,24 @@ def fit_gbt(train: DataFrame, features: list[str], params: dict | None = None, l
             weight_method: str = "none", prediction_col: str = "prediction") -> PipelineModel:
     """Fit one booster on all series' training rows, optionally weighted by their price.
 
-    With a column ``is_validation`` the fit ends by the rows it marks, else after ``maxIter`` rounds.
+    With a column ``is_validation``, the rows it marks don't train: their error picks the best round,
+    and the fit ends ``PATIENCE`` rounds after it. Otherwise it ends after ``maxIter`` rounds.
     """
+    params = params or GBT_PARAMS
     df = as_double(train, features)
     weight_col = None
     if weight_method != "none":
         df = with_weights(df, weight_method)
         weight_col = "weight"
-    return gbt_pipeline(features, params, label, weight_col, prediction_col, VALIDATION in df.columns).fit(df)
+
+    def fit(rows: DataFrame, rounds: int) -> PipelineModel:
+        return gbt_pipeline(features, {**params, "maxIter": rounds}, label, weight_col, prediction_col).fit(rows)
+
+    if VALIDATION not in df.columns:
+        return fit(df, params["maxIter"])
+    rows = df.filter(~F.col(VALIDATION))
+    model, _, best = _until_patience(lambda n: fit(rows, n), df.filter(VALIDATION), features, params["maxIter"], PATIENCE)
+    return model if model.stages[-1].getNumTrees == best else fit(rows, best)
 
 
 def predict(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -102,20 +109,29 @@ def best_round(rmse: list[float], patience: int = PATIENCE) -> tuple[int, int]:
     return best, len(rmse)
 
 
-def validation_curve(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
-                     patience: int = PATIENCE) -> tuple[list[float], int]:
-    """(validation RMSE of every round run, best round): ends ``patience`` rounds after the best one.
+def _until_patience(fit: Callable[[int], PipelineModel], valid: DataFrame, features: list[str], most: int,
+                    patience: int) -> tuple[PipelineModel, list[float], int]:
+    """(model, validation RMSE of its rounds, best round) once ``patience`` rounds have brought no better one.
 
     A booster can't be continued, so one that hasn't ended is fitted again with twice the rounds;
     with the same seed its first rounds are the same.
     """
-    rounds = min(3 * patience, params["maxIter"])
+    rounds = min(3 * patience, most)
     while True:
-        rmse = iteration_losses(fit_gbt(train, features, {**params, "maxIter": rounds}), valid, features)
+        model = fit(rounds)
+        rmse = iteration_losses(model, valid, features)
         best, stopped = best_round(rmse, patience)
-        if stopped - best >= patience or rounds == params["maxIter"]:
-            return rmse[:stopped], best
-        rounds = min(2 * rounds, params["maxIter"])
+        if stopped - best >= patience or rounds == most:
+            return model, rmse[:stopped], best
+        rounds = min(2 * rounds, most)
+
+
+def validation_curve(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
+                     patience: int = PATIENCE) -> tuple[list[float], int]:
+    """(validation RMSE of every round run, best round): ends ``patience`` rounds after the best one."""
+    _, rmse, best = _until_patience(lambda n: fit_gbt(train, features, {**params, "maxIter": n}), valid, features,
+                                    params["maxIter"], patience)
+    return rmse, best
 
 
 class WaveletGBTModel:

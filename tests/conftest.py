@@ -11,7 +11,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark(tmp_path_factory):
     from pricegrid.session import build_session
     s = build_session("local[4]", "pricegrid-tests", {"spark.sql.shuffle.partitions": "4",
-                                                      "spark.driver.memory": "4g"})
+                                                      "spark.driver.memory": "4g",
+                                                      "spark.pricegrid.store.dir": str(tmp_path_factory.mktemp("store"))})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
