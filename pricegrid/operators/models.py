@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -162,12 +163,20 @@ class WaveletGBTModel:
 
 def fit_wavelet_gbt(train: DataFrame, features: list[str], params: dict | None = None,
                     weight_method: str = "none") -> WaveletGBTModel:
-    """Decompose the training target per (series_id, day) block, then fit one booster per band."""
+    """Decompose the training target per (series_id, day) block, then fit one booster per band.
+
+    The bands are fitted at the same time: a booster runs many short jobs, which leave executors idle between them.
+    """
     blocks = train.select(KEY, "ts", TARGET).withColumn("date", F.to_date("ts"))
     bands = wv.swt_decompose(blocks)
     data = as_double(train, features).join(bands, [KEY, "ts"]).persist(StorageLevel.MEMORY_AND_DISK)
-    models = {b: fit_gbt(data, features, params, label=b, weight_method=weight_method,
-                         prediction_col=f"pred_{b}") for b in BANDS}
+
+    def fit(band: str) -> PipelineModel:
+        return fit_gbt(data, features, params, label=band, weight_method=weight_method, prediction_col=f"pred_{band}")
+
+    with ThreadPoolExecutor(len(BANDS)) as pool:
+        fits = {b: pool.submit(inheritable_thread_target(train.sparkSession)(fit), b) for b in BANDS}
+        models = {b: f.result() for b, f in fits.items()}
     data.unpersist()
     return WaveletGBTModel(models, features)
 
