@@ -23,9 +23,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest id."""
-    first = simhash.near_duplicates(docs, distance=2, shingle=3).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of documents that are near copies of each other, keep the one with the smallest id.
+
+    Documents that share an id, or have none, are told apart by their texts.
+    """
+    named = docs.withColumn("_key", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    found = simhash.near_duplicates(named, distance=2, shingle=3, id_col="_key")
+    first = found.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key")
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
