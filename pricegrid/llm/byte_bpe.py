@@ -20,22 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of text, and pairs of tokens, that a worker remembers.
-REMEMBERED = 500_000
+#: Pieces of text, and pairs of tokens, after which a worker forgets those it hasn't met for as long.
+REMEMBERED = 200_000
 #: Longer pieces (say, a line of dashes) are not remembered.
 LONG_PIECE = 64
 
 
 class Remembered(dict):
-    """Values of a function, computed when first asked for; emptied when too many have come together."""
+    """Values of a function, computed when first asked for.
+
+    When too many have come together they become the older ones. Of those, only what is asked for again stays.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older[key] if key in self.older else self.compute(key)
         if len(self) >= REMEMBERED:
+            self.older.clear()
+            self.older.update(self)
             self.clear()
         if not isinstance(key, str) or len(key) <= LONG_PIECE:
             self[key] = value
@@ -43,11 +49,10 @@ class Remembered(dict):
 
 
 class ByteBpe:
-    """Encodes and decodes with a vocabulary in which every single byte is a token."""
+    """Encodes with a vocabulary in which every single byte is a token."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.vocabulary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
@@ -106,15 +111,26 @@ class ByteBpe:
         """Ids of a whole text as little-endian unsigned 32-bit integers; none for a missing one."""
         return b"".join(map(self.ids_of.__getitem__, self.split(text or "")))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Read a file of ``<base64 token> <rank>`` lines."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
-    """Read a file of ``<base64 token> <rank>`` lines."""
-    with open(path, "rb") as lines:
-        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return ByteBpe(read_ranks(path))
+
+
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> dict[int, bytes]:
+    """The bytes of each id: all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
@@ -136,6 +152,23 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(load(ranks_path).decode)
+        tokens = load_tokens(ranks_path)
+        return ids.map(lambda i: decode_ids(i, tokens))
 
     return encoded.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, as ``encode`` and then ``decode`` give them.
+
+    Calling those two in one plan makes Spark encode each text twice, once for either column.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        tokens = load_tokens(ranks_path)
+        ids = texts.map(load(ranks_path).encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, tokens))})
+
+    return (docs.withColumn("_both", both(F.col(text)))
+            .withColumns({"ids": F.col("_both.ids"), "decoded": F.col("_both.decoded")}).drop("_both"))

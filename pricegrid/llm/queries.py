@@ -52,9 +52,8 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to, as hashes."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(docs, _tokenizer("byte_bpe_50k.tiktoken")).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -118,17 +118,18 @@ def test_simhash_of_odd_documents(odd, empty):
 
 def test_byte_bpe_equals_merging(odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    own = byte_bpe.load(path)
+    own, tokens = byte_bpe.load(path), byte_bpe.load_tokens(path)
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT, special_tokens={},
-                              mergeable_ranks={t: r for r, t in own.tokens.items()})
+                              mergeable_ranks=byte_bpe.read_ranks(path))
     rng = random.Random(7)
     made = ["".join(rng.choices("aábcdeñ 12'\n-–😀漢st", k=rng.randrange(40))) for _ in range(3000)]
     for text in [*made, *(t or "" for t in ODD)]:
         ids = own.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        assert byte_bpe.decode_ids(ids, tokens) == text.encode()
     rows = byte_bpe.decode(byte_bpe.encode(odd, path), path).collect()
     assert [bytes(r.decoded).decode() for r in rows] == [r.text or "" for r in rows]
+    assert byte_bpe.round_trip(odd, path).collect() == rows
     assert byte_bpe.encode(empty, path).count() == 0
 
 
