@@ -95,7 +95,8 @@ def jaccard(a: Column, b: Column) -> Column:
             shares.append(both / max(len(x) + len(y) - both, 1))
         return pd.Series(shares, dtype=float)
 
-    return overlap(a, b)
+    # Otherwise a filter by the result computes it a second time.
+    return overlap.asNondeterministic()(a, b)
 
 
 def _banded(texts: DataFrame, name: str) -> DataFrame:
