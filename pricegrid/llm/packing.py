@@ -24,8 +24,8 @@ from pricegrid.llm.store import computed
 
 #: Tokens of a shard, about: they and their index are what one task holds.
 SHARD_TOKENS = 2_000_000
-#: Terms of a document that its neighbours are looked up by, and neighbours asked for at a time.
-QUERY_TERMS, NEIGHBOURS = 24, 16
+#: Neighbours asked for at a time.
+NEIGHBOURS = 16
 K1, B = 1.2, 0.75
 
 #: Lower-case Latin-1 letters, then ASCII marks but the apostrophe. The tokenizer's normaliser leaves
@@ -69,28 +69,38 @@ def load(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def weigh(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, BM25 weight) of every distinct term of every document, in this order."""
+    lengths = np.array([len(d) for d in documents])
+    entries, times = np.unique(np.repeat(np.arange(len(documents)) << 32, lengths) | np.concatenate(documents), return_counts=True)
+    owner, term = entries >> 32, entries & 0xFFFFFFFF
+    return owner, term, (idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[owner] / mean_length))).astype(np.float32)
+
+
 def pack(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece; ``documents`` are arrays of token ids, none empty."""
     n, lengths = len(documents), np.array([len(d) for d in documents])
-    entries, times = np.unique(np.repeat(np.arange(n) << 32, lengths) | np.concatenate(documents), return_counts=True)
-    owner, term = entries >> 32, entries & 0xFFFFFFFF
-    weight = (idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[owner] / mean_length))).astype(np.float32)
+    owner, term, weight = weigh(documents, idf, mean_length)
     first = np.searchsorted(owner, np.arange(n + 1))
-    by_term = np.argsort(term, kind="stable")
-    posted, gain = owner[by_term], weight[by_term]
-    from_term = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
-    unused = np.ones(n, np.float32)
+    asked, unused = np.zeros(len(idf), np.float32), np.ones(n, bool)
+    listed, begins, terms, weights = np.arange(n), first[:-1], term, weight
 
     def neighbours(seed: int) -> list[int]:
-        own = slice(first[seed], first[seed + 1])
-        terms = term[own][np.argsort(-weight[own], kind="stable")[:QUERY_TERMS]]
-        score = np.zeros(n, np.float32)
-        for t in terms:
-            at = slice(from_term[t], from_term[t + 1])
-            score[posted[at]] += gain[at]
-        score *= unused
-        best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
-        return [int(d) for d in best[np.argsort(-score[best], kind="stable")] if score[d] > 0]
+        nonlocal listed, begins, terms, weights
+        free = unused[listed]
+        if free.mean() < 0.8:  # Used documents leave the index now and then, as every search reads all of it.
+            sizes = np.diff(begins, append=len(terms))
+            stay = np.repeat(free, sizes)
+            listed, terms, weights = listed[free], terms[stay], weights[stay]
+            begins, free = np.cumsum(sizes[free]) - sizes[free], free[free]
+        if not len(listed):
+            return []
+        own = term[first[seed]:first[seed + 1]]
+        asked[own] = 1
+        score = np.add.reduceat(weights * asked[terms], begins) * free
+        asked[own] = 0
+        best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if len(score) > NEIGHBOURS else np.arange(len(score))
+        return [int(listed[d]) for d in best[np.argsort(-score[best], kind="stable")] if score[d] > 0]
 
     sequence = offset = next_seed = 0
     waiting: list[int] = []
@@ -103,7 +113,7 @@ def pack(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, windo
             if next_seed == n:
                 return
             document = next_seed
-        unused[document] = 0
+        unused[document] = False
         start, cut = 0, False
         while start < lengths[document]:
             length = int(min(window - offset, lengths[document] - start))

@@ -230,6 +230,14 @@ def test_neighbours_share_a_window():
     assert all(len(topics) == 1 for topics in together.values())
 
 
+def test_neighbours_are_found_by_any_shared_term():
+    # The first and the last document share their common terms only; each has many rarer ones of its own.
+    documents = [np.r_[0:20, 100:140], np.arange(200, 260), np.r_[0:20, 300:340]]
+    idf = np.where(np.arange(400) < 20, 1, 5).astype(np.float32)
+    pieces = list(packing.pack(documents, idf, 60.0, 130))
+    assert [(d, sequence) for d, _, _, sequence, _ in pieces][:2] == [(0, 0), (2, 0)]
+
+
 def test_secrets_are_found_and_hidden(spark, odd, empty):
     rng = random.Random(9)
     # Made-up keys, order numbers and file names.
