@@ -1,7 +1,9 @@
 """Packing of documents into sequences of one length, with related documents side by side.
 
-Documents are tokenised, dealt into shards and packed shard by shard. A shard has an inverted index
-with BM25 weights over token ids. The window of a seed document is filled with its best-matching
+Documents are tokenised, dealt into shards by what they are about, and packed shard by shard. Each document has a
+key of terms drawn by a weighted min-hash: the more of their BM25 weight two documents share, the likelier they draw
+the same ones. A shard is a range of keys, so related documents meet in it however large the corpus is.
+A shard has an index with BM25 weights over token ids. The window of a seed document is filled with its best-matching
 unused neighbours; a document that doesn't fit is cut, and the rest of it opens the next window. So every
 sequence but the last one of a shard is full. The document frequencies that
 BM25 needs are counted over all documents.
@@ -10,6 +12,7 @@ BM25 needs are counted over all documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +27,8 @@ from pricegrid.llm.store import computed
 
 #: Tokens of a shard, about: they and their index are what one task holds.
 SHARD_TOKENS = 2_000_000
+#: Terms in a document's key, and documents looked at for each shard to find where its range of keys begins.
+DRAWS, SAMPLED = 4, 100
 #: Neighbours asked for at a time.
 NEIGHBOURS = 16
 K1, B = 1.2, 0.75
@@ -125,6 +130,16 @@ def pack(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, windo
             waiting = neighbours(document) if offset else []
 
 
+def content_key(document: np.ndarray, idf: np.ndarray, mean_length: float, waits: np.ndarray) -> bytes:
+    """``DRAWS`` terms of a document, each drawn with a chance in proportion to its BM25 weight.
+
+    ``waits`` holds exponential random numbers, a row for each draw and a column for each term. All documents use the same
+    ones, so similar documents draw alike.
+    """
+    _, term, weight = weigh([document], idf, mean_length)
+    return term[(waits[:, term] / weight).argmin(axis=1)].astype(">u4").tobytes()
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, text: str) -> DataFrame:
     """``docs`` with ``_ids``: the ids of each whole text and ``end_id``, in the tokenizer's smallest integer type."""
 
@@ -171,9 +186,30 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("_ids")), F.lit(0)) / dtype.itemsize).first()
     found = _document_counts(tokens, dtype, n_terms)
     idf = np.log1p((n - found + 0.5) / (found + 0.5)).astype(np.float32)
+    waits = np.random.default_rng(7).exponential(size=(DRAWS, n_terms)).astype(np.float32)
     shared = docs.sparkSession.sparkContext.broadcast((idf, total / max(n, 1)))
+    shared_waits = docs.sparkSession.sparkContext.broadcast(waits)
     n_shards = max(1, int(np.ceil(total / SHARD_TOKENS)))
 
+    # The row number at the end splits documents with equal keys, of which there may be more than a shard holds.
+    @F.pandas_udf("binary")
+    def place(ids: pd.Series, row: pd.Series) -> pd.Series:
+        return pd.Series([content_key(np.frombuffer(i, dtype), *shared.value, shared_waits.value) + int(r).to_bytes(8, "big")
+                          for i, r in zip(ids, row)], dtype=object)
+
+    cuts = []
+    if n_shards > 1:
+        chosen = F.pmod(F.xxhash64("_row"), F.lit(1 << 20)) < int(np.ceil(min(1, SAMPLED * n_shards / n) * (1 << 20)))
+        sample = tokens.where(chosen).select(place("_ids", "_row").alias("place"), F.length("_ids").alias("size")).toPandas()
+        sample = sample.assign(place=sample["place"].map(bytes)).sort_values("place")
+        before = sample["size"].cumsum() - sample["size"]
+        at = np.searchsorted(before, np.arange(1, n_shards) * sample["size"].sum() / n_shards)
+        cuts = [sample["place"].iloc[i] for i in at if i < len(sample)]
+
+    @F.pandas_udf("long")
+    def shard_of(places: pd.Series) -> pd.Series:
+        return places.map(lambda p: bisect(cuts, p)).astype("int64")
+
     def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("_row", ignore_index=True)
         documents = [np.frombuffer(ids, dtype) for ids in shard["_ids"]]
@@ -187,6 +223,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
             "ids": [documents[d][s:s + k].astype("<u4").tobytes() for d, s, k in zip(at, pieces["start"], pieces["length"])]})
 
     id_type = dict(tokens.dtypes)[id_col]
-    return (tokens.withColumn("_shard", F.pmod(F.xxhash64("_row"), F.lit(n_shards))).groupBy("_shard")
+    return (tokens.withColumn("_shard", shard_of(place("_ids", "_row")) if cuts else F.lit(0).cast("long")).groupBy("_shard")
             .applyInPandas(pack_shard, f"`{id_col}` {id_type}, start long, length long, doc_tokens long, "
                                        "sequence_id long, offset long, ids binary"))

@@ -238,6 +238,23 @@ def test_neighbours_are_found_by_any_shared_term():
     assert [(d, sequence) for d, _, _, sequence, _ in pieces][:2] == [(0, 0), (2, 0)]
 
 
+def test_related_documents_meet_in_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2000)
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bcdfglmnprst", k=5)) for _ in range(320)]
+    # Sixteen topics with words of their own, and more copies of one text than a shard holds.
+    texts = [" ".join(rng.sample(words[20 * t:20 * t + 20], 16)) for _ in range(40) for t in range(16)] + [" ".join(words[:16])] * 160
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=256).collect()
+    shards, tokens = {}, {}
+    for r in rows:
+        shards.setdefault(r.sequence_id >> 32, set()).add(r.doc_id)
+        tokens[r.sequence_id >> 32] = tokens.get(r.sequence_id >> 32, 0) + r.length
+    assert sum(map(len, shards.values())) == len(texts) and max(tokens.values()) < 2 * 2000
+    topics = [len({d % 16 for d in ids if d < 640}) for ids in shards.values()]
+    assert len(shards) > 10 and np.mean(topics) < 5
+
+
 def test_secrets_are_found_and_hidden(spark, odd, empty):
     rng = random.Random(9)
     # Made-up keys, order numbers and file names.
