@@ -1,7 +1,7 @@
 """Scan for leaked keys, with a random forest that removes false positives.
 
-Any long run of key characters that holds a digit is a candidate. Most are order numbers, file names or
-identifiers. The forest tells them from secrets by length, how often the kind of character changes, how much of it
+Any long run of key characters that holds a digit or changes case is a candidate, a dotted token as a whole, and so is whatever
+is assigned to a credential's name, however short. Most are order numbers, file names or identifiers. The forest tells them from secrets by length, how often the kind of character changes, how much of it
 is made of ordinary words, whether it lies in a path or address, and the words before it.
 """
 
@@ -18,13 +18,23 @@ from pyspark.sql import functions as F
 
 from pricegrid.llm.store import computed
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{16,}"
+NAMES = r"(?i:key|token|secret|passw(?:or)?d|pwd|credentials?|bearer|auth(?:orization)?)"
+SCHEME = r"(?i:bearer|basic)"
+#: A value after a credential's name and an equals sign or colon. The first condition is cheap and spares most places the second.
+NAMED = (rf"""(?<=[\s=:"'])(?<={NAMES}["']?\s{{0,3}}[=:]\s{{0,3}}["']?(?:{SCHEME}\s{{1,3}})?)(?!{SCHEME}\s|[=:])"""
+         r"""[^\s"'<>]*[^\s"'<>.,;:)\]}]""")
+LONG = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]*?(?:[0-9]|[a-z][A-Z]))[A-Za-z0-9_+/-]{16,}(?:\.[A-Za-z0-9_+/-]{6,})*"
+        r"(?:={1,2}(?![A-Za-z0-9_+/=\"'-]))?")
+CANDIDATE = f"{NAMED}|{LONG}"
 #: Ordinary words inside identifiers, file names and placeholders.
 WORDS = ("admin|article|backup|build|class|client|config|content|data|default|document|download|dummy|example|file|folder|"
          "group|home|image|index|invoice|item|list|login|mail|name|number|order|page|photo|placeholder|product|project|"
          "report|sample|script|server|session|static|style|table|test|title|update|upload|user|value|version|video|your")
-CREDENTIAL = r"(?i)(key|token|secret|passw(or)?d|pwd|credentials?|bearer|auth(orization)?)\W{0,6}$"
-FEATURES = ["length", "transitions", "dictionary", "digits", "in_path", "credential", "assigned"]
+CREDENTIAL = rf"{NAMES}\W{{0,8}}(?:{SCHEME}\s+)?$"
+ASSIGNED = rf"""[=:]\s*["']?(?:{SCHEME}\s+)?$"""
+FEATURES = ["length", "transitions", "dictionary", "digits", "slashes", "in_path", "credential", "assigned"]
+#: From this length on a secret is hidden wherever its text has it, a shorter one only where it was found.
+DISTINCT = 16
 CONTEXT = 40
 
 
@@ -40,9 +50,11 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> D
                   named_struct('at', 0, 'starts', cast(array() as array<int>)),
                   (done, x) -> named_struct('at', done.at + x.gap + x.hit, 'starts', array_append(done.starts, done.at + x.gap)),
                   done -> done.starts)""")
-    each = found.select(id_col, F.sha2("_text", 256).alias("text_hash"), "gaps", starts.alias("starts"),
+    each = found.select(id_col, F.sha2("_text", 256).alias("text_hash"), "gaps", "hits", starts.alias("starts"),
                         F.posexplode("hits").alias("i", "candidate"))
-    before, after = F.right(F.col("gaps")[F.col("i")], F.lit(CONTEXT)), F.left(F.col("gaps")[F.col("i") + 1], F.lit(CONTEXT))
+    # A credential's name may itself be the candidate before.
+    last = F.when(F.col("i") > 0, F.get("hits", F.col("i") - 1)).otherwise("")
+    before, after = F.right(F.concat(last, F.col("gaps")[F.col("i")]), F.lit(CONTEXT)), F.left(F.col("gaps")[F.col("i") + 1], F.lit(CONTEXT))
     near = each.select(id_col, "text_hash", F.col("starts")[F.col("i")].alias("start"), "candidate",
                        before.alias("before"), after.alias("after"))
     size, text_ = F.length("candidate").cast("double"), F.col("candidate")
@@ -52,20 +64,25 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> D
         (F.regexp_count(text_, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / size).alias("transitions"),
         (1 - F.length(F.regexp_replace(F.lower(text_), WORDS, "")) / size).alias("dictionary"),
         (F.regexp_count(text_, F.lit("[0-9]")) / size).alias("digits"),
-        (text_.contains("/") | F.col("before").rlike(r"[/.@\\]$") | F.col("after").rlike(r"^[.@][A-Za-z]")).cast("double").alias("in_path"),
+        (F.regexp_count(text_, F.lit("/")) / size).alias("slashes"),
+        (F.col("before").rlike(r"[/.@\\]$") | F.col("after").rlike(r"^[.@][A-Za-z]")).cast("double").alias("in_path"),
         F.col("before").rlike(CREDENTIAL).cast("double").alias("credential"),
-        F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"))
+        F.col("before").rlike(ASSIGNED).cast("double").alias("assigned"))
 
 
 def clear_cases(found: DataFrame) -> DataFrame:
     """``found`` with ``secret``: true or false for candidates that leave no doubt, null for the rest.
 
-    For corpora without findings that people have labelled: a mixed string right after a
-    credential's name is a secret; a plain number, a path or a run of ordinary words is none.
+    For corpora without findings that people have labelled: a mixed string assigned to a
+    credential's name is a secret, also with slashes or dots. A run of ordinary words is none, nor is a plain number, a path
+    or a part of an address without such a name, nor a plain word after a name, as in "the key: patience".
     """
-    none = (F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("dictionary") >= 0.4)
-    sure = (F.col("credential") == 1) & (F.col("assigned") == 1) & (F.col("length") >= 20) & (F.col("transitions") >= 0.2)
-    return found.withColumn("secret", F.when(none, False).when(sure, True))
+    named = (F.col("credential") == 1) & (F.col("assigned") == 1)
+    mixed = (F.col("length") >= 8) & (F.col("transitions") >= 0.2) & (F.col("digits") < 1)
+    apart = (F.col("digits") == 1) | (F.col("in_path") == 1) | ((F.col("slashes") > 0) & (F.col("transitions") < 0.5))
+    word = F.col("candidate").rlike("^[A-Z]?[a-z]+$")
+    return found.withColumn("secret", F.when(F.col("dictionary") >= 0.4, False).when(named & mixed & ~word, True)
+                            .when((~named & apart) | word, False))
 
 
 @dataclass(frozen=True)
@@ -118,9 +135,14 @@ def redact(docs: DataFrame, scanned: DataFrame, text: str = "text", mask: str =
 
     Only texts that hold a candidate are matched with the findings, by their hash.
     """
-    secrets = (scanned.where("is_secret").groupBy("text_hash").agg(F.collect_set("candidate").alias("_secrets")))
+    secrets = (scanned.where("is_secret").groupBy("text_hash")
+               .agg(F.sort_array(F.collect_set(F.struct("start", "candidate")), asc=False).alias("_secrets")))
     suspect = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
-    hidden = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(mask)))
+    # From the last to the first, so that the places of those still to come stay right.
+    placed = F.aggregate("_secrets", F.col(text), lambda t, s: F.concat(
+        F.left(t, s["start"]), F.lit(mask), F.substring(t, s["start"] + F.length(s["candidate"]) + 1, F.length(t))))
+    distinct = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["candidate"]) >= DISTINCT), lambda s: s["candidate"]))
+    hidden = F.aggregate(distinct, placed, lambda t, s: F.replace(t, s, F.lit(mask)))
     cleaned = (docs.where(suspect).withColumn("_text_hash", F.sha2(text, 256))
                .join(secrets, F.col("_text_hash") == F.col("text_hash"), "left")
                .withColumn(text, F.coalesce(hidden, F.col(text))))

@@ -274,6 +274,24 @@ def test_secrets_are_found_and_hidden(spark, odd, empty):
     assert secrets.redact(empty, secrets.scan(empty)).count() == 0
 
 
+def test_keys_with_slashes_dotted_tokens_and_passwords_are_secrets(spark):
+    rng = random.Random(12)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    make = lambda n: "".join(rng.choices(signs, k=n))
+    # Made-up keys, tokens and passwords.
+    slashed = [f"{make(12)}/{make(15)}/{make(11)}" for _ in range(20)]
+    dotted = [f"eyJ{make(17)}.{make(30)}.{make(43)}" for _ in range(20)]
+    short = [f"{make(4)}7!x{make(3)}" for _ in range(20)]
+    texts = [f"AWS_SECRET_KEY={a}\nAuthorization: Bearer {b}\npassword: {c}\nSee /files/report-2024-final-version{i}.pdf, order 1234567890123456{i:02}."
+             for i, (a, b, c) in enumerate(zip(slashed, dotted, short))]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    scanned = secrets.scan(docs).cache()
+    assert {r.candidate for r in scanned.where("is_secret").collect()} == {*slashed, *dotted, *short}
+    for r in secrets.redact(docs, scanned).collect():
+        assert r.text == (f"AWS_SECRET_KEY=[secret]\nAuthorization: Bearer [secret]\npassword: [secret]\n"
+                          f"See /files/report-2024-final-version{r.doc_id}.pdf, order 1234567890123456{r.doc_id:02}.")
+
+
 def test_only_the_longest_snapshot_is_rendered(spark):
     # Made-up chat turns.
     chats = {1: ["a", "b"], 2: ["a", "b", "c"], 3: ["a", "b", "c"], 4: ["a", "x"], 5: ["b", "a"], 6: ["a"], 7: [None, "{text}"]}
