@@ -82,22 +82,27 @@ def train(labelled: DataFrame, url: str = "url", blocked: str = "blocked", max_r
           seed: int = 7) -> UrlModel:
     """Fit on up to about ``max_rows`` labelled URLs, chosen by a hash of the URL; null labels are left out.
 
+    How often a host ending was blocked is counted over all labelled URLs.
+
     With labels of only one kind, or none, every URL gets that label, or passes.
     """
     rows = labelled.where(F.col(blocked).isNotNull() & F.col(url).isNotNull()).select(
         F.col(url).alias("url"), F.col(blocked).cast("double").alias("label"))
-    n = rows.count()
-    if n > max_rows:
-        rows = rows.where(F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(max_rows / n * (1 << 20)))
-    known = computed(with_lexical(with_parts(rows)))
-    suffixes = computed(known.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked")))
-    share = known.agg(F.avg("label")).first()[0] or 0.0
+    known = with_lexical(with_parts(rows)).withColumn("half", F.pmod(F.xxhash64("url", F.lit(seed + 1)), F.lit(2)))
+    counts = computed(known.groupBy("suffix", "half").agg(F.sum("label").alias("bad"), F.count("*").alias("n")))
+    smoothed = ((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("suffix_blocked")
+    suffixes = computed(counts.groupBy("suffix").agg(smoothed))
+    n, share = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0))).first()
     if share in (0.0, 1.0):
         return UrlModel(None, None, share)
+    if n > max_rows:
+        known = known.where(F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1 << 20)) < int(max_rows / n * (1 << 20)))
+    # A row's own label must not be in its suffix statistics: each half of the URLs gets those of the other.
+    others = counts.withColumn("half", 1 - F.col("half")).groupBy("suffix", "half").agg(smoothed)
     steps = [VectorAssembler(inputCols=LEXICAL, outputCol="_features"),
              GBTClassifier(featuresCol="_features", predictionCol="_blocked", maxIter=10, maxDepth=4, seed=seed)]
     # A sample of this size is one task's work; more would only add waiting to each of the many short passes.
-    sample = computed(known.join(suffixes, "suffix").coalesce(1))
+    sample = computed(known.join(others, ["suffix", "half"], "left").fillna(0.5, ["suffix_blocked"]).coalesce(1))
     return UrlModel(Pipeline(stages=steps).fit(sample), suffixes, share)
 
 

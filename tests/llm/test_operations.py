@@ -152,6 +152,12 @@ def test_url_rules_and_model(spark):
     assert {r.verdict for r in url_filter.judge(frame, [], url_filter.train(labelled.limit(0))).collect()} == {"allow"}
 
 
+def test_host_endings_are_counted_over_all_labelled_urls(spark):
+    labelled = spark.createDataFrame([(f"http://h.e{i % 50}/{i}", i % 50 < 25) for i in range(400)], "url string, blocked boolean")
+    suffixes = url_filter.train(labelled, max_rows=40).suffixes.collect()
+    assert {r.suffix: r.suffix_blocked for r in suffixes} == {f"e{i}": 0.9 if i < 25 else 0.1 for i in range(50)}
+
+
 def test_shards_match_the_mixture(spark, odd, empty):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}") for i in range(500)] + [(1, None)] * 5
     out = sharding.interleave(spark.createDataFrame(rows, "doc_id long, source string"), 8).collect()
