@@ -59,10 +59,10 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page; the pages that a rule decides teach the model that judges the others."""
-    pages = _table(spark, root, "pages").select("page_id", "url")
-    ruled = url_filter.with_rule(url_filter.with_parts(pages), URL_RULES)
-    model = url_filter.train(ruled.withColumn("blocked", F.col("rule_verdict") == "block"))
+    """Allow or block every page; what the pages say teaches the model that judges URLs without a rule."""
+    pages = _table(spark, root, "pages")
+    model = url_filter.train(url_filter.with_content_label(pages.select("url", "html")))
+    pages = pages.select("page_id", "url")
     return url_filter.judge(pages, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
 
 

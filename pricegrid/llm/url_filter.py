@@ -14,11 +14,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricegrid.llm import quality
 from pricegrid.llm.store import computed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEXICAL = ["url_length", "depth", "digit_ratio", "entropy", "n_params", "host_labels", "suffix_blocked"]
 
+#: What a reader doesn't see of a page, or sees around every page of a site.
+UNSEEN = r"(?is)<!--.*?-->|<(script|style|head|nav|footer)\b.*?</\1\s*>"
+SPAM = r"(?i)\b(casino|jackpot|slots|betting|bets|viagra|cialis|porn|xxx|payday loans?|free money|click here|buy now)\b"
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -69,6 +74,19 @@ def with_lexical(urls: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
+def with_content_label(pages: DataFrame, html: str = "html") -> DataFrame:
+    """``pages`` with ``blocked`` in place of their html: whether what a page says is of bad quality or spam; null for pages without text.
+
+    These labels don't depend on the URL, so they cover every host. The columns of the quality counts are replaced.
+    """
+    seen = F.regexp_replace(F.regexp_replace(html, UNSEEN, " "), r"(?i)<(br|/?p|/?div|/?li|/?h[1-6])\b[^>]*>", "\n")
+    read = pages.withColumn("_seen", F.trim(F.regexp_replace(seen, "<[^>]*>", "")))
+    # The judge stores its rows, so the texts stay out of them.
+    counted = quality.with_counts(read, "_seen").withColumn("_spam", F.regexp_count("_seen", F.lit(SPAM))).drop("_seen", html)
+    label = F.when(F.col("n_words") > 0, ~F.col("kept") | (F.col("_spam") * 100 >= F.col("n_words")))
+    return quality.judge(counted).withColumn("blocked", label).select(*(c for c in pages.columns if c != html), "blocked")
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """Boosted trees, how often each host ending was blocked, and the answer if there was nothing to tell apart."""

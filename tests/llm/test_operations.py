@@ -152,6 +152,14 @@ def test_url_rules_and_model(spark):
     assert {r.verdict for r in url_filter.judge(frame, [], url_filter.train(labelled.limit(0))).collect()} == {"allow"}
 
 
+def test_pages_are_labelled_by_what_they_say(spark):
+    # Made-up pages: prose, the same with spam, one line again and again, and none.
+    spam = f"<p>{PROSE}</p><p>Casino jackpot, click here</p>"
+    pages = {f"<nav>casino</nav><p>{PROSE}</p>": False, spam: True, "<p>same old line of words</p>" * 40: True, "<script>x</script>": None, None: None}
+    rows = url_filter.with_content_label(spark.createDataFrame(enumerate(pages), "page_id long, html string")).collect()
+    assert {r.page_id: r.blocked for r in rows} == dict(enumerate(pages.values()))
+
+
 def test_host_endings_are_counted_over_all_labelled_urls(spark):
     labelled = spark.createDataFrame([(f"http://h.e{i % 50}/{i}", i % 50 < 25) for i in range(400)], "url string, blocked boolean")
     suffixes = url_filter.train(labelled, max_rows=40).suffixes.collect()
