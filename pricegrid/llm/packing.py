@@ -1,9 +1,9 @@
 """Packing of documents into sequences of one length, with related documents side by side.
 
-Documents are tokenised, dealt into shards by what they are about, and packed shard by shard. Each document has a
+Documents are tokenised, ordered by what they are about, and packed shard by shard. Each document has a
 key of terms drawn by a weighted min-hash: the more of their BM25 weight two documents share, the likelier they draw
-the same ones. A shard is a range of keys, so related documents meet in it however large the corpus is.
-A shard has an index with BM25 weights over token ids. The window of a seed document is filled with its best-matching
+the same ones. A shard is a stretch of this order, so related documents meet in it however large the corpus is.
+A shard has an inverted index of BM25 weights over token ids. The window of a seed document is filled with its best-matching
 unused neighbours; a document that doesn't fit is cut, and the rest of it opens the next window. So every
 sequence but the last one of a shard is full. The document frequencies that
 BM25 needs are counted over all documents.
@@ -11,68 +11,26 @@ BM25 needs are counted over all documents.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pricegrid.llm.byte_bpe import Remembered
 from pricegrid.llm.store import computed
+from pricegrid.llm.tokens import load, token_ids
 
 #: Tokens of a shard, about: they and their index are what one task holds.
 SHARD_TOKENS = 2_000_000
-#: Terms in a document's key, and documents looked at for each shard to find where its range of keys begins.
-DRAWS, SAMPLED = 4, 100
+#: Terms in a document's key.
+DRAWS = 4
 #: Neighbours asked for at a time.
 NEIGHBOURS = 16
+#: Terms in more than this share of a shard's documents have a weight for every document, rarer ones a list of documents.
+FREQUENT = 0.05
 K1, B = 1.2, 0.75
 
-#: Lower-case Latin-1 letters, then ASCII marks but the apostrophe. The tokenizer's normaliser leaves
-#: such a word as it is and its splitter cuts it between the two.
-PLAIN = re.compile(r"([a-zß-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
-#: Byte-level vocabularies write a byte as its Latin-1 character, and unprintable ones as characters from 256 on.
-BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-
-
-class WordTokenizer:
-    """Ids of a tokenizer that lower-cases, drops white space and never joins words across it.
-
-    Words are therefore encoded once and remembered.
-    """
-
-    def __init__(self, path: str):
-        self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.full.get_vocab_size() <= 1 << 16 else "<u4")
-        self.ids_of = Remembered(self._ids_of)
-        self.ids_of_part = Remembered(self._ids_of_part)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _ids_of_part(self, part: str) -> bytes:
-        named = part.encode().decode("latin-1").translate(BYTE_NAMES)
-        return self._packed([token.id for token in self.full.model.tokenize(named)] if part else [])
-
-    def _ids_of(self, word: str) -> bytes:
-        if plain := PLAIN.fullmatch(word.lower()):
-            return self.ids_of_part[plain[1]] + self.ids_of_part[plain[2]]
-        return self._packed(self.full.encode(word, add_special_tokens=False).ids)
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.ids_of.__getitem__, (text or "").replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=2)
-def load(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
 
 def weigh(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, term, BM25 weight) of every distinct term of every document, in this order."""
@@ -82,30 +40,46 @@ def weigh(documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> t
     return owner, term, (idf[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[owner] / mean_length))).astype(np.float32)
 
 
+class InvertedIndex:
+    """For each term, the documents that hold it and the BM25 weight that it has there."""
+
+    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
+        owner, term, weight = weigh(documents, idf, mean_length)
+        self.n, self.term, self.first = len(documents), term, np.searchsorted(owner, np.arange(len(documents) + 1))
+        held_by = np.bincount(term, minlength=len(idf))
+        frequent = np.flatnonzero(held_by > FREQUENT * self.n)
+        self.row = np.full(len(idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.everywhere = np.zeros((len(frequent), self.n), np.float32)
+        row = self.row[term]
+        self.everywhere[row[row >= 0], owner[row >= 0]] = weight[row >= 0]
+        rare = np.flatnonzero(row < 0)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.owner, self.weight = owner[rare], weight[rare].astype(np.float64)
+        self.begin = np.searchsorted(term[rare], np.arange(len(idf) + 1))
+
+    def scores(self, seed: int) -> np.ndarray:
+        """How well every document matches all terms of ``seed``."""
+        terms = self.term[self.first[seed]:self.first[seed + 1]]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.everywhere), np.float32)
+        asked[rows[rows >= 0]] = 1
+        rare = terms[rows < 0]
+        sizes = self.begin[rare + 1] - self.begin[rare]
+        ends = np.cumsum(sizes)
+        listed = np.arange(sizes.sum()) + np.repeat(self.begin[rare] - ends + sizes, sizes)
+        return asked @ self.everywhere + np.bincount(self.owner[listed], self.weight[listed], minlength=self.n)
+
+
 def pack(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, window: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, start, length, sequence, offset) of every piece; ``documents`` are arrays of token ids, none empty."""
-    n, lengths = len(documents), np.array([len(d) for d in documents])
-    owner, term, weight = weigh(documents, idf, mean_length)
-    first = np.searchsorted(owner, np.arange(n + 1))
-    asked, unused = np.zeros(len(idf), np.float32), np.ones(n, bool)
-    listed, begins, terms, weights = np.arange(n), first[:-1], term, weight
+    n, index = len(documents), InvertedIndex(documents, idf, mean_length)
+    unused = np.ones(n, bool)
 
     def neighbours(seed: int) -> list[int]:
-        nonlocal listed, begins, terms, weights
-        free = unused[listed]
-        if free.mean() < 0.8:  # Used documents leave the index now and then, as every search reads all of it.
-            sizes = np.diff(begins, append=len(terms))
-            stay = np.repeat(free, sizes)
-            listed, terms, weights = listed[free], terms[stay], weights[stay]
-            begins, free = np.cumsum(sizes[free]) - sizes[free], free[free]
-        if not len(listed):
-            return []
-        own = term[first[seed]:first[seed + 1]]
-        asked[own] = 1
-        score = np.add.reduceat(weights * asked[terms], begins) * free
-        asked[own] = 0
-        best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if len(score) > NEIGHBOURS else np.arange(len(score))
-        return [int(listed[d]) for d in best[np.argsort(-score[best], kind="stable")] if score[d] > 0]
+        score = index.scores(seed) * unused
+        best = np.argpartition(-score, NEIGHBOURS)[:NEIGHBOURS] if n > NEIGHBOURS else np.arange(n)
+        return [int(d) for d in best[np.argsort(-score[best], kind="stable")] if score[d] > 0]
 
     sequence = offset = next_seed = 0
     waiting: list[int] = []
@@ -120,8 +94,8 @@ def pack(documents: list[np.ndarray], idf: np.ndarray, mean_length: float, windo
             document = next_seed
         unused[document] = False
         start, cut = 0, False
-        while start < lengths[document]:
-            length = int(min(window - offset, lengths[document] - start))
+        while start < len(documents[document]):
+            length = int(min(window - offset, len(documents[document]) - start))
             yield document, start, length, sequence, offset
             start, offset = start + length, offset + length
             if offset == window:
@@ -140,18 +114,6 @@ def content_key(document: np.ndarray, idf: np.ndarray, mean_length: float, waits
     return term[(waits[:, term] / weight).argmin(axis=1)].astype(">u4").tobytes()
 
 
-def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, text: str) -> DataFrame:
-    """``docs`` with ``_ids``: the ids of each whole text and ``end_id``, in the tokenizer's smallest integer type."""
-
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        tokenizer = load(tokenizer_path)
-        end = np.array([end_id], tokenizer.dtype).tobytes()
-        return texts.map(lambda t: tokenizer.encode(t) + end)
-
-    return docs.withColumn("_ids", ids(F.col(text)))
-
-
 def _document_counts(tokens: DataFrame, dtype: np.dtype, n_terms: int) -> np.ndarray:
     """In how many documents each token occurs; at most one row per task and token leaves the tasks."""
 
@@ -178,51 +140,46 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     lies in exactly one piece, and the pieces of a sequence follow each other without a gap. An
     empty or missing text is its ``end_id`` alone. Repeated rows and ids are separate documents; other
     columns don't matter. An empty table gives no pieces. ``tokenizer_path`` must be readable everywhere.
+    Shards are cut anew each time that Spark computes the result, so write it out before using it twice.
     """
     tokenizer = load(tokenizer_path)
-    dtype, n_terms = tokenizer.dtype, tokenizer.full.get_vocab_size()
-    tokens = computed(tokenise(docs.select(F.col(id_col), F.col(text)), tokenizer_path, end_id, text)
-                      .drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    dtype, n_terms = tokenizer.dtype, tokenizer.n_ids
+    tokens = computed(docs.select(F.col(id_col).alias("_id"), token_ids(F.col(text), tokenizer_path, end_id).alias("_ids"))
+                      .withColumn("_row", F.monotonically_increasing_id()))
     n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("_ids")), F.lit(0)) / dtype.itemsize).first()
     found = _document_counts(tokens, dtype, n_terms)
     idf = np.log1p((n - found + 0.5) / (found + 0.5)).astype(np.float32)
     waits = np.random.default_rng(7).exponential(size=(DRAWS, n_terms)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((idf, total / max(n, 1)))
-    shared_waits = docs.sparkSession.sparkContext.broadcast(waits)
-    n_shards = max(1, int(np.ceil(total / SHARD_TOKENS)))
+    shared = docs.sparkSession.sparkContext.broadcast((idf, total / max(n, 1), waits))
 
-    # The row number at the end splits documents with equal keys, of which there may be more than a shard holds.
     @F.pandas_udf("binary")
-    def place(ids: pd.Series, row: pd.Series) -> pd.Series:
-        return pd.Series([content_key(np.frombuffer(i, dtype), *shared.value, shared_waits.value) + int(r).to_bytes(8, "big")
-                          for i, r in zip(ids, row)], dtype=object)
-
-    cuts = []
-    if n_shards > 1:
-        chosen = F.pmod(F.xxhash64("_row"), F.lit(1 << 20)) < int(np.ceil(min(1, SAMPLED * n_shards / n) * (1 << 20)))
-        sample = tokens.where(chosen).select(place("_ids", "_row").alias("place"), F.length("_ids").alias("size")).toPandas()
-        sample = sample.assign(place=sample["place"].map(bytes)).sort_values("place")
-        before = sample["size"].cumsum() - sample["size"]
-        at = np.searchsorted(before, np.arange(1, n_shards) * sample["size"].sum() / n_shards)
-        cuts = [sample["place"].iloc[i] for i in at if i < len(sample)]
-
-    @F.pandas_udf("long")
-    def shard_of(places: pd.Series) -> pd.Series:
-        return places.map(lambda p: bisect(cuts, p)).astype("int64")
-
-    def pack_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("_row", ignore_index=True)
-        documents = [np.frombuffer(ids, dtype) for ids in shard["_ids"]]
-        pieces = pd.DataFrame(pack(documents, *shared.value, window),
-                              columns=["at", "start", "length", "sequence_id", "offset"])
+    def content(ids: pd.Series) -> pd.Series:
+        return pd.Series([content_key(np.frombuffer(i, dtype), *shared.value) for i in ids], dtype=object)
+
+    def pack_shard(names: list, documents: list[np.ndarray], shard: int) -> pd.DataFrame:
+        pieces = pd.DataFrame(pack(documents, *shared.value[:2], window), columns=["at", "start", "length", "sequence_id", "offset"])
         at = pieces["at"].to_numpy()
         return pd.DataFrame({
-            id_col: shard[id_col].take(at).array, "start": pieces["start"], "length": pieces["length"],
-            "doc_tokens": np.array([len(d) for d in documents])[at],
-            "sequence_id": pieces["sequence_id"] + (int(shard["_shard"].iloc[0]) << 32), "offset": pieces["offset"],
+            id_col: pd.Series(names, dtype=object).take(at).array, "start": pieces["start"], "length": pieces["length"],
+            "doc_tokens": np.array([len(d) for d in documents])[at], "sequence_id": pieces["sequence_id"] + (shard << 24),
+            "offset": pieces["offset"],
             "ids": [documents[d][s:s + k].astype("<u4").tobytes() for d, s, k in zip(at, pieces["start"], pieces["length"])]})
 
-    id_type = dict(tokens.dtypes)[id_col]
-    return (tokens.withColumn("_shard", shard_of(place("_ids", "_row")) if cuts else F.lit(0).cast("long")).groupBy("_shard")
-            .applyInPandas(pack_shard, f"`{id_col}` {id_type}, start long, length long, doc_tokens long, "
-                                       "sequence_id long, offset long, ids binary"))
+    def pack_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, documents, size, shard = [], [], 0, 0
+        for batch in batches:
+            for name, ids, part in zip(batch["_id"].astype(object), batch["_ids"], batch["_part"]):
+                names.append(name)
+                documents.append(np.frombuffer(ids, dtype))
+                size += len(documents[-1])
+                if size >= SHARD_TOKENS:
+                    yield pack_shard(names, documents, (part << 16) + shard)
+                    names, documents, size, shard = [], [], 0, shard + 1
+        if names:
+            yield pack_shard(names, documents, (part << 16) + shard)
+
+    # The row number splits documents with equal keys, of which there may be more than a task should hold.
+    ordered = (tokens.withColumn("_place", content("_ids")).repartitionByRange("_place", "_row").sortWithinPartitions("_place", "_row")
+               .select("_id", "_ids", F.spark_partition_id().cast("long").alias("_part")))
+    return ordered.mapInPandas(pack_range, f"`{id_col}` {dict(tokens.dtypes)['_id']}, start long, length long, doc_tokens long, "
+                                           "sequence_id long, offset long, ids binary")

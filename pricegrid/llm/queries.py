@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegrid.llm import byte_bpe, chat, languages, packing, quality, secrets, sharding, simhash, url_filter
+from pricegrid.llm import best_fit, byte_bpe, chat, infill, languages, packing, quality, secrets, sharding, simhash, url_filter
 
 N_SHARDS = 8
 URL_RULES = [url_filter.UrlRule("allow", "com"), url_filter.UrlRule("block", "example.com", "/en/"),
@@ -86,3 +86,17 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold strings that look like keys, and how likely each is a secret."""
     found = secrets.scan(_table(spark, root, "documents"))
     return found.select("doc_id", "start", F.col("length").cast("int").alias("length"), "p_secret", "is_secret")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with hashes of the result and of the text rebuilt from it."""
+    done = infill.rearrange(_table(spark, root, "documents").select("doc_id", "text"))
+    back = infill.restored(F.col("output"), F.col("form"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def tightly_packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into as few sequences of 1024 tokens as possible, only longer ones cut."""
+    pieces = best_fit.pack_documents(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

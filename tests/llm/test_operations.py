@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricegrid.llm import (byte_bpe, chat, components, languages, minhash, packing, quality, secrets, sharding, simhash,
-                           url_filter)
+                           tokens, url_filter)
 
 DOCS = "doc_id long, text string, lang string, source string, fingerprint string, kept string, shard string"
 PROSE = "The cat sat on the mat and it was warm for all of the day until the rain came over that hill."
@@ -216,11 +217,12 @@ def test_search_finds_what_comparing_all_texts_finds(spark, odd, empty):
 
 def test_pieces_hold_every_token_once(odd, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    full = packing.load(path).full
+    full = Tokenizer.from_file(path)
+    full.encode_special_tokens = True
     rng = random.Random(2)
     for _ in range(3000):
         text = "".join(rng.choices("abcéßÉàí\xad÷ 12'\n-–😀漢ĳΣς.,İ\x85\xa0\t", k=rng.randrange(12)))
-        assert np.frombuffer(packing.load(path).encode(text), "<u2").tolist() == full.encode(text, add_special_tokens=False).ids
+        assert tokens.load(path).encode(text).tolist() == full.encode(text, add_special_tokens=False).ids
     rows = packing.pack_documents(odd, path, window=64).collect()
     sequences, total = {}, 0
     for r in rows:
@@ -252,6 +254,21 @@ def test_neighbours_are_found_by_any_shared_term():
     assert [(d, sequence) for d, _, _, sequence, _ in pieces][:2] == [(0, 0), (2, 0)]
 
 
+def test_neighbours_rank_as_by_plain_bm25():
+    rng = np.random.default_rng(5)
+    documents = [rng.zipf(1.3, rng.integers(1, 200)) % 300 for _ in range(120)]
+    held_by = np.array([sum(t in d for d in documents) for t in range(300)])
+    idf = np.log1p((120 - held_by + 0.5) / (held_by + 0.5)).astype(np.float32)
+    mean = float(np.mean([len(d) for d in documents]))
+    index = packing.InvertedIndex(documents, idf, mean)
+    for seed in range(0, 120, 7):
+        plain = []
+        for d in documents:
+            times = {t: int((d == t).sum()) for t in set(d.tolist()) & set(documents[seed].tolist())}
+            plain.append(sum(idf[t] * k * 2.2 / (k + 1.2 * (0.25 + 0.75 * len(d) / mean)) for t, k in times.items()))
+        assert np.allclose(index.scores(seed), plain, rtol=1e-4)
+
+
 def test_related_documents_meet_in_a_shard(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_TOKENS", 2000)
     rng = random.Random(6)
@@ -262,8 +279,8 @@ def test_related_documents_meet_in_a_shard(spark, monkeypatch):
     rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=256).collect()
     shards, tokens = {}, {}
     for r in rows:
-        shards.setdefault(r.sequence_id >> 32, set()).add(r.doc_id)
-        tokens[r.sequence_id >> 32] = tokens.get(r.sequence_id >> 32, 0) + r.length
+        shards.setdefault(r.sequence_id >> 24, set()).add(r.doc_id)
+        tokens[r.sequence_id >> 24] = tokens.get(r.sequence_id >> 24, 0) + r.length
     assert sum(map(len, shards.values())) == len(texts) and max(tokens.values()) < 2 * 2000
     topics = [len({d % 16 for d in ids if d < 640}) for ids in shards.values()]
     assert len(shards) > 10 and np.mean(topics) < 5
