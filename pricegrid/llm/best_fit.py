@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegrid.llm.store import computed
-from pricegrid.llm.tokens import load, token_ids
+from pricegrid.llm.tokens import load
 
 #: Groups of long pieces, and the share of a sequence from which a piece is long.
 GROUPS, LONG = 48, 1 / 4
 #: Exchanges of configurations; the mix found by then is used, which is at worst a little less tight.
 EXCHANGES = 2000
+#: Documents that a task returns at a time, and rows of a table (of a few bytes each) that is sent to every task.
+DOCUMENTS_AT_ONCE, BROADCAST_ROWS = 1000, 500_000
 
 
 def best_configuration(sizes: np.ndarray, values: np.ndarray, window: int) -> np.ndarray:
@@ -182,39 +184,42 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     follow each other without a gap from offset 0. An empty or missing text is its ``end_id`` alone. Repeated rows and ids are
     separate documents; other columns don't matter. An empty table gives no pieces.
     """
-    dtype = load(tokenizer_path).dtype
+    dtype, spark = load(tokenizer_path).dtype, docs.sparkSession
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(window + 1, np.int64)
+        tokenizer, seen = load(tokenizer_path), np.zeros(window + 1, np.int64)
         for batch in batches:
-            rows = []
-            for name, ids in zip(batch["_id"].astype(object), batch["_ids"]):
-                ids = np.frombuffer(ids, dtype).astype("<u4")
-                for piece, (start, length) in enumerate(cut(len(ids), window)):
-                    rows.append((name, piece, start, length, int(seen[length]), ids[start:start + length].tobytes()))
-                    seen[length] += 1
-            yield pd.DataFrame(rows, columns=["_id", "piece", "start", "length", "nth", "ids"])
+            for at in range(0, len(batch), DOCUMENTS_AT_ONCE):
+                some, rows = batch[at:at + DOCUMENTS_AT_ONCE], []
+                for name, document in zip(some["_id"].astype(object), some["_text"]):
+                    ids = np.append(tokenizer.encode(document), dtype.type(end_id))
+                    for piece, (start, length) in enumerate(cut(len(ids), window)):
+                        rows.append((name, piece, start, length, int(seen[length]), ids[start:start + length].tobytes()))
+                        seen[length] += 1
+                yield pd.DataFrame(rows, columns=["_id", "piece", "start", "length", "nth", "ids"])
 
     id_type = docs.select(id_col).dtypes[0][1]
-    tokens = docs.select(F.col(id_col).alias("_id"), token_ids(F.col(text), tokenizer_path, end_id).alias("_ids"))
-    cut_up = computed(tokens.mapInPandas(pieces, f"_id {id_type}, piece int, start long, length long, nth long, ids binary")
+    cut_up = computed(docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
+                      .mapInPandas(pieces, f"_id {id_type}, piece int, start long, length long, nth long, ids binary")
                       .withColumn("part", F.spark_partition_id()))
     # A piece's number among all of its length: those of earlier tasks come first.
     counts = computed(cut_up.groupBy("length", "part").count())
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    if counts.count() <= BROADCAST_ROWS:  # Spares the tokens a shuffle. With more tasks than that they are shuffled.
+        before = F.broadcast(before)
     lengths = counts.groupBy("length").agg(F.sum("count").alias("n")).toPandas()
-    plan = docs.sparkSession.sparkContext.broadcast(Plan(dict(zip(lengths["length"].tolist(), lengths["n"].tolist())), window).table())
+    plan = spark.sparkContext.broadcast(Plan(dict(zip(lengths["length"].tolist(), lengths["n"].tolist())), window).table())
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("sequence_id long, offset long, ids binary")
+    def place(length: pd.Series, number: pd.Series, ids: pd.Series) -> pd.DataFrame:
         runs = plan.value
         keys = runs["length"].to_numpy() << 48 | runs["first"].to_numpy()
         run = runs.take(np.searchsorted(keys, length.to_numpy() << 48 | number.to_numpy(), side="right") - 1)
-        nth = number.to_numpy() - run["first"].to_numpy()
-        stacked = run["stacked"].to_numpy()
+        nth, stacked = number.to_numpy() - run["first"].to_numpy(), run["stacked"].to_numpy()
         return pd.DataFrame({"sequence_id": run["sequence"].to_numpy() + nth // stacked,
-                             "offset": run["offset"].to_numpy() + nth % stacked * length.to_numpy()})
+                             "offset": run["offset"].to_numpy() + nth % stacked * length.to_numpy(),
+                             "ids": [np.frombuffer(i, dtype).astype("<u4").tobytes() for i in ids]})
 
-    placed = cut_up.join(before, ["length", "part"]).withColumn("_at", place("length", F.col("before") + F.col("nth")))
-    return placed.select(F.col("_id").alias(id_col), "piece", "start", "length", "_at.sequence_id", "_at.offset", "ids")
+    placed = cut_up.join(before, ["length", "part"]).withColumn("_at", place("length", F.col("before") + F.col("nth"), "ids"))
+    return placed.select(F.col("_id").alias(id_col), "piece", "start", "length", "_at.sequence_id", "_at.offset", "_at.ids")
