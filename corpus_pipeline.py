@@ -11,15 +11,20 @@ from pricegrid.llm import languages, packing, quality, secrets, simhash
 from pricegrid.session import fresh_path
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """Whole rows beside their texts, so that no column of theirs can clash with a stage's own."""
+    return docs.select(F.struct("*").alias("_row"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(quality.with_counts(docs)).where("kept").select(*docs.columns)
+    return quality.judge(quality.with_counts(_apart(docs))).where("kept").select("_row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language that the corpus names; where a language is missing, fill in the one found."""
-    found = languages.identify(docs, languages.train(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = languages.identify(_apart(docs), languages.train(docs)).where(F.col("lang_pred") != languages.UNDETERMINED)
+    return found.select(*((F.coalesce("_row.lang", "lang_pred") if c == "lang" else F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -27,10 +32,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
     Documents that share an id, or have none, are told apart by their texts.
     """
-    named = docs.withColumn("_key", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")))
+    named = docs.select(F.struct("*").alias("_row"), "text", F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).alias("_key"))
     found = simhash.near_duplicates(named, distance=2, shingle=3, id_col="_key")
     first = found.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key")
-    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

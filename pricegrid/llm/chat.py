@@ -19,27 +19,28 @@ TEMPLATE = "<|im_start|>{role}\n{text}<|im_end|>\n"
 
 
 def _turns(chats: DataFrame, conv_id: str, turn: str, role: str, text: str) -> DataFrame:
-    """One row per turn number: of rows that claim the same one, the smallest (role, text)."""
+    """The different rows of each conversation; those of one turn number, such as two answers, are numbered by role and text."""
     say = F.struct(F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return (chats.where(F.col(conv_id).isNotNull() & F.col(turn).isNotNull())
             .groupBy(F.col(conv_id).alias("conv_id"), F.col(turn).cast("long").alias("turn"))
-            .agg(F.min(say).alias("say"))
+            .agg(F.sort_array(F.collect_set(say)).alias("said"))
+            .select("conv_id", "turn", F.posexplode("said").alias("nth", "say"))
             .withColumn("block", F.floor(F.col("turn") / BLOCK)))
 
 
 def _beginnings(turns: DataFrame) -> DataFrame:
-    """(conv_id, n, h1, h2): a 128-bit hash of the first n turns, for every n.
+    """(conv_id, n, h1, h2): a 128-bit hash of the first n rows, for every n.
 
     Long conversations are hashed in blocks: the hash up to a block is added to the hashes inside it.
     """
-    hashed = turns.select("conv_id", "block", "turn", *(F.xxhash64(F.lit(s), "turn", "say.role", "say.text").alias(f"h{s}")
+    hashed = turns.select("conv_id", "block", "turn", "nth", *(F.xxhash64(F.lit(s), "turn", "say.role", "say.text").alias(f"h{s}")
                                                         for s in (1, 2)))
     sums = [F.bit_xor("h1").alias("b1"), F.bit_xor("h2").alias("b2"), F.count("*").alias("m")]
     before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = hashed.groupBy("conv_id", "block").agg(*sums).select(
         "conv_id", "block", F.coalesce(F.bit_xor("b1").over(before), F.lit(0)).alias("b1"),
         F.coalesce(F.bit_xor("b2").over(before), F.lit(0)).alias("b2"), F.coalesce(F.sum("m").over(before), F.lit(0)).alias("m"))
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "nth").rowsBetween(Window.unboundedPreceding, 0)
     run = hashed.select("conv_id", "block", F.count("*").over(inside).alias("k"),
                         F.bit_xor("h1").over(inside).alias("r1"), F.bit_xor("h2").over(inside).alias("r2"))
     return run.join(blocks, ["conv_id", "block"]).select(
@@ -63,12 +64,13 @@ def render(chats: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role:
 
     A conversation is one row, unless its turn numbers pass ``BLOCK``: then each stretch of that many is a ``part`` of
     its own, and the parts in order are the text. Rows without an id or turn number are left out, a
-    missing role or text is empty, repeated rows count once, other columns don't matter.
+    missing role or text is empty, repeated rows count once, other columns don't matter. Different rows of one turn number all
+    stay, in the order of their roles and texts.
     """
     turns = computed(_turns(chats, conv_id, turn, role, text))
     kept = maximal(turns)
     return (turns.join(kept, "conv_id").groupBy("conv_id", "block", "n_turns")
-            .agg(F.sort_array(F.collect_list(F.struct("turn", "say"))).alias("said"))
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "nth", "say"))).alias("said"))
             .select("conv_id", F.col("block").alias("part"), "n_turns",
                     F.array_join(F.transform("said", lambda t: _fill(template, t["say"])), "").alias("text")))
 

@@ -131,19 +131,20 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, id_col: str = "doc_
 
 
 def redact(docs: DataFrame, scanned: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in their texts replaced by ``mask``; all rows and columns stay.
+    """``docs`` with every secret in their texts replaced by ``mask``; all rows and columns stay, whatever their names.
 
     Only texts that hold a candidate are matched with the findings, by their hash.
     """
-    secrets = (scanned.where("is_secret").groupBy("text_hash")
+    secrets = (scanned.where("is_secret").groupBy(F.col("text_hash").alias("_hash"))
                .agg(F.sort_array(F.collect_set(F.struct("start", "candidate")), asc=False).alias("_secrets")))
-    suspect = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
+    # Searching the texts is the costly part, so what it finds is stored.
+    marked = computed(docs.select(F.struct("*").alias("_row"), F.when(F.col(text).rlike(CANDIDATE), F.sha2(text, 256)).alias("_hash")))
+    whole = F.col("_row")[text]
     # From the last to the first, so that the places of those still to come stay right.
-    placed = F.aggregate("_secrets", F.col(text), lambda t, s: F.concat(
+    placed = F.aggregate("_secrets", whole, lambda t, s: F.concat(
         F.left(t, s["start"]), F.lit(mask), F.substring(t, s["start"] + F.length(s["candidate"]) + 1, F.length(t))))
     distinct = F.array_distinct(F.transform(F.filter("_secrets", lambda s: F.length(s["candidate"]) >= DISTINCT), lambda s: s["candidate"]))
     hidden = F.aggregate(distinct, placed, lambda t, s: F.replace(t, s, F.lit(mask)))
-    cleaned = (docs.where(suspect).withColumn("_text_hash", F.sha2(text, 256))
-               .join(secrets, F.col("_text_hash") == F.col("text_hash"), "left")
-               .withColumn(text, F.coalesce(hidden, F.col(text))))
-    return docs.where(~suspect).union(cleaned.select(*docs.columns))
+    columns = [(F.coalesce(hidden, whole) if c == text else F.col("_row")[c]).alias(c) for c in docs.columns]
+    suspect = marked.where("_hash is not null").join(secrets, "_hash", "left").select(*columns)
+    return marked.where("_hash is null").select("_row.*").union(suspect)

@@ -275,7 +275,7 @@ def test_related_documents_meet_in_a_shard(spark, monkeypatch):
     words = ["".join(rng.choices("bcdfglmnprst", k=5)) for _ in range(320)]
     # Sixteen topics with words of their own, and more copies of one text than a shard holds.
     texts = [" ".join(rng.sample(words[20 * t:20 * t + 20], 16)) for _ in range(40) for t in range(16)] + [" ".join(words[:16])] * 160
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(4)
     rows = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), window=256).collect()
     shards, tokens = {}, {}
     for r in rows:
@@ -286,6 +286,15 @@ def test_related_documents_meet_in_a_shard(spark, monkeypatch):
     assert len(shards) > 10 and np.mean(topics) < 5
 
 
+def test_both_answers_of_a_turn_stay(spark):
+    # Made-up chats: the second is a snapshot of the first, which has two answers in turn 1.
+    chats = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 1, "assistant", "Howdy"), (1, 1, "assistant", "Howdy"), (1, 2, "user", "Bye"),
+             (2, 0, "user", "Hi"), (2, 1, "assistant", "Hello"), (3, 0, "user", "Hi"), (3, 1, "assistant", "Howdy")]
+    rows = {r.conv_id: r for r in chat.render(spark.createDataFrame(chats, "conv_id long, turn int, role string, text string")).collect()}
+    assert set(rows) == {1, 3} and rows[1].n_turns == 4
+    assert [t.split("<|im_end|>")[0] for t in rows[1].text.split("\n")[1::2]] == ["Hi", "Hello", "Howdy", "Bye"]
+
+
 def test_secrets_are_found_and_hidden(spark, odd, empty):
     rng = random.Random(9)
     # Made-up keys, order numbers and file names.
