@@ -11,14 +11,19 @@ from ..functions.numeric import nan_to_null
 from ..operators.features import feature_matrix
 from ..operators.panel import build_panel
 from ..session import prepare
+from ..sources.csv_sheets import read_sheet_files, sheet_lines
 from ..sources.day_sheets import ingest_day_sheets, with_source_keys
 from ..sources.readings import current_actuals
-from ..sources.tables import SLOT_COLUMNS, read_table
+from ..sources.sinks import path_exists
+from ..sources.tables import SLOT_COLUMNS, read_table, table_path
 from ..spec import KEY, TARGET_FIELD
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A source table; where there is no ``day_sheets`` table, its lines come from the CSV files below ``root``."""
     prepare(spark)
+    if name == "day_sheets" and not path_exists(spark, table_path(root, name)):
+        return sheet_lines(read_sheet_files(spark, root))
     return read_table(spark, root, name)
 
 

@@ -26,13 +26,23 @@ def derived_path(spark: SparkSession, root: str, name: str) -> str:
     return work_path(spark, "tables", source_tag(root), name)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop knows them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark names files below it."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored table, or None where there is none yet. One that can't be read is an error, not an absent one."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None

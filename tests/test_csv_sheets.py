@@ -5,7 +5,9 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pricegrid.sources.day_sheets import ingest_day_sheets, read_day_wide_csv
+from pricegrid.plans import common, ingest
+from pricegrid.sources.csv_sheets import read_sheet_files, sheet_lines
+from pricegrid.sources.day_sheets import ingest_day_sheets
 from pricegrid.sources.tables import SLOT_COLUMNS, read_table
 from tests.compare import mismatches
 
@@ -30,7 +32,7 @@ def test_csv_sheets_ingest_like_the_table(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     table = read_table(spark, root, "day_sheets")
     _write_csv_tree(table.toPandas(), tmp_path)
-    csv_lines = read_day_wide_csv(spark, str(tmp_path / "sheets" / "*" / "*" / "*.csv"))
+    csv_lines = sheet_lines(read_sheet_files(spark, str(tmp_path)))
     assert csv_lines.count() == table.count()
     got = ingest_day_sheets(csv_lines).toPandas()
     want = ingest_day_sheets(table).toPandas()
@@ -38,3 +40,24 @@ def test_csv_sheets_ingest_like_the_table(spark, data_dir, tmp_path):
     assert mismatches(got, want) == []
     kept = csv_lines.groupBy("file_path").agg(F.max("line_no").alias("n"), F.count("*").alias("c"))
     assert kept.filter(F.col("n") != F.col("c")).count() == 0
+
+
+def test_broken_files_are_reported_and_stop_nothing(spark, tmp_path):
+    # Made-up files: the good ones differ in their columns, and a text holds commas, quotes and a line break.
+    folder = tmp_path / "sheets" / "N" / "a"
+    folder.mkdir(parents=True)
+    files = {"target_price.csv": 'trade_date,description,slot_0000,slot_0015,slot_2400\n2026-01-01,"x, ""y""\nz",1,2,9\n2026-01-02,,3,NaN,\n2026-01-01,,4,,5\n',
+             "sys_load.csv": "trade_date,00:00,00:15\n2026-01-01,7,8\n", "none.csv": "trade_date,slot_0000\n", "empty.csv": "",
+             "no_date.csv": "slot_0000\n1\n", "bad_date.csv": "trade_date,slot_0000\nsoon,1\n", "bad_number.csv": "trade_date,slot_0000\n2026-01-01,x\n"}
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    report = {r.file_path.split("/")[-1]: r for r in ingest.ingest_csv_folder(spark, str(tmp_path)).collect()}
+    assert {name for name, r in report.items() if r.status == "error"} == {"empty.csv", "no_date.csv", "bad_date.csv", "bad_number.csv"}
+    assert all((r.error is None) == (r.status == "ok") == (r.n_lines is not None) for r in report.values())
+    price = report["target_price.csv"]
+    assert price.file_path == "sheets/N/a/target_price.csv"
+    assert (price.n_lines, price.n_days, price.n_slots, price.n_values, str(price.first_date), str(price.last_date)) == (3, 2, 3, 3, "2026-01-01", "2026-01-02")
+    assert (report["none.csv"].n_lines, report["none.csv"].n_values, report["none.csv"].first_date) == (0, 0, None)
+    long = {(r.field_name, str(r.ts)): r.value for r in ingest.stored_long(spark, str(tmp_path)).collect()}
+    assert long[("target_price", "2026-01-02 00:00:00")] == 5 and long[("sys_load", "2026-01-01 00:15:00")] == 8
+    assert common.newest_target_day(spark, str(tmp_path)).isoformat() == "2026-01-02"
