@@ -13,7 +13,6 @@ predicted better, and keeps the best round.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..spec import KEY, TARGET
 from . import wavelet as wv
+from .boosting import PATIENCE, add_trees, best_round, first_trees
 from .weights import with_weights
 
 # Settings of the main booster (learning rate, depth, rows per leaf, row and
@@ -33,7 +33,6 @@ GBT_PARAMS = {"stepSize": 0.05, "maxDepth": 12, "minInstancesPerNode": 20, "subs
               "featureSubsetStrategy": "0.8", "maxIter": 5000, "seed": 42}
 BASELINE_PARAMS = {"stepSize": 0.05, "maxDepth": 8, "subsamplingRate": 0.8, "maxIter": 5000, "seed": 42}
 BANDS = ["low", "high_1", "high_2"]
-PATIENCE = 50
 #: Marks training rows that only serve to end the fit.
 VALIDATION = "is_validation"
 
@@ -57,26 +56,42 @@ def gbt_pipeline(features: list[str], params: dict | None = None, label: str = T
 
 def fit_gbt(train: DataFrame, features: list[str], params: dict | None = None, label: str = TARGET,
             weight_method: str = "none", prediction_col: str = "prediction") -> PipelineModel:
-    """Fit one booster on all series' training rows, optionally weighted by their price.
+    """Fit one booster on all series' training rows, optionally weighted by the label's level.
 
     With a column ``is_validation``, the rows it marks don't train: their error picks the best round,
     and the fit ends ``PATIENCE`` rounds after it. Otherwise it ends after ``maxIter`` rounds.
     """
-    params = params or GBT_PARAMS
-    df = as_double(train, features)
-    weight_col = None
-    if weight_method != "none":
-        df = with_weights(df, weight_method)
-        weight_col = "weight"
+    if VALIDATION in train.columns:
+        model, _, best = _fit_until_patience(train, features, params or GBT_PARAMS, label, weight_method, prediction_col, PATIENCE)
+        return first_trees(model, best)
+    df, weight_col = _weighted(train, features, label, weight_method)
+    return gbt_pipeline(features, params, label, weight_col, prediction_col).fit(df)
 
-    def fit(rows: DataFrame, rounds: int) -> PipelineModel:
-        return gbt_pipeline(features, {**params, "maxIter": rounds}, label, weight_col, prediction_col).fit(rows)
 
-    if VALIDATION not in df.columns:
-        return fit(df, params["maxIter"])
-    rows = df.filter(~F.col(VALIDATION))
-    model, _, best = _until_patience(lambda n: fit(rows, n), df.filter(VALIDATION), features, params["maxIter"], PATIENCE)
-    return model if model.stages[-1].getNumTrees == best else fit(rows, best)
+def _weighted(train: DataFrame, features: list[str], label: str, weight_method: str) -> tuple[DataFrame, str | None]:
+    df = as_double(train, features)
+    return (df, None) if weight_method == "none" else (with_weights(df, weight_method, target=label), "weight")
+
+
+def _fit_until_patience(train: DataFrame, features: list[str], params: dict, label: str, weight_method: str, prediction_col: str,
+                        patience: int) -> tuple[PipelineModel, list[float], int]:
+    """(model, validation RMSE of its rounds, best round) once ``patience`` rounds have brought no better one."""
+    df, weight_col = _weighted(train, features, label, weight_method)
+    if weight_col:  # Validation rows neither train nor change the weights of those that do.
+        df = (_weighted(train.filter(~F.col(VALIDATION)), features, label, weight_method)[0]
+              .unionByName(as_double(train.filter(VALIDATION), features).withColumn("weight", F.lit(1.0))))
+    rounds = min(3 * patience, params["maxIter"])
+    model = gbt_pipeline(features, {**params, "maxIter": rounds}, label, weight_col, prediction_col).fit(df.filter(~F.col(VALIDATION)))
+    valid = df.filter(VALIDATION)
+    if valid.isEmpty():
+        return model, [], model.stages[-1].getNumTrees
+    rmse = iteration_losses(model, valid, features)
+    best, stopped = best_round(rmse, patience)
+    if stopped - best < patience and rounds < params["maxIter"]:
+        model, more = add_trees(model, df, label, VALIDATION, params, params["maxIter"] - rounds, patience, len(rmse) - best, rmse[best - 1], weight_col)
+        rmse += more
+        best, stopped = best_round(rmse, patience)
+    return model, rmse[:stopped], best
 
 
 def predict(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataFrame:
@@ -87,7 +102,8 @@ def predict(model: PipelineModel, rows: DataFrame, features: list[str]) -> DataF
 def feature_importance(model: PipelineModel, features: list[str], spark: SparkSession) -> DataFrame:
     """(feature, importance) of the booster, summing to 1, descending."""
     imp = model.stages[-1].featureImportances.toArray().tolist()
-    rows = list(zip(features, [float(v) for v in imp]))
+    # The vector may end at the last feature that any tree uses.
+    rows = [(f, float(v)) for f, v in zip(features, imp + [0.0] * (len(features) - len(imp)))]
     return spark.createDataFrame(rows, "feature string, importance double") \
         .orderBy(F.desc("importance"), "feature")
 
@@ -99,39 +115,9 @@ def iteration_losses(model: PipelineModel, valid: DataFrame, features: list[str]
     return [float(v) ** 0.5 for v in losses]
 
 
-def best_round(rmse: list[float], patience: int = PATIENCE) -> tuple[int, int]:
-    """(best_round, stopped_round), rounds counted from 1: stop ``patience`` rounds after the best."""
-    best, best_val = 1, rmse[0]
-    for r, v in enumerate(rmse, start=1):
-        if v < best_val:
-            best, best_val = r, v
-        if r - best >= patience:
-            return best, r
-    return best, len(rmse)
-
-
-def _until_patience(fit: Callable[[int], PipelineModel], valid: DataFrame, features: list[str], most: int,
-                    patience: int) -> tuple[PipelineModel, list[float], int]:
-    """(model, validation RMSE of its rounds, best round) once ``patience`` rounds have brought no better one.
-
-    A booster can't be continued, so one that hasn't ended is fitted again with twice the rounds;
-    with the same seed its first rounds are the same.
-    """
-    rounds = min(3 * patience, most)
-    while True:
-        model = fit(rounds)
-        rmse = iteration_losses(model, valid, features)
-        best, stopped = best_round(rmse, patience)
-        if stopped - best >= patience or rounds == most:
-            return model, rmse[:stopped], best
-        rounds = min(2 * rounds, most)
-
-
-def validation_curve(train: DataFrame, valid: DataFrame, features: list[str], params: dict,
-                     patience: int = PATIENCE) -> tuple[list[float], int]:
+def validation_curve(rows: DataFrame, features: list[str], params: dict, patience: int = PATIENCE) -> tuple[list[float], int]:
     """(validation RMSE of every round run, best round): ends ``patience`` rounds after the best one."""
-    _, rmse, best = _until_patience(lambda n: fit_gbt(train, features, {**params, "maxIter": n}), valid, features,
-                                    params["maxIter"], patience)
+    _, rmse, best = _fit_until_patience(rows, features, params, TARGET, "none", "prediction", patience)
     return rmse, best
 
 

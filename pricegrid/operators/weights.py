@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 from ..spec import KEY, TARGET
 
 
-def _stats(df: DataFrame, percentile: float, sigma: float) -> DataFrame:
+def _stats(df: DataFrame, percentile: float, sigma: float, target: str) -> DataFrame:
     w = Window.partitionBy(KEY)
-    y = F.col(TARGET)
+    y = F.col(target)
     return (df.withColumn("_pct", F.percentile(y, F.lit(percentile / 100.0)).over(w))
             .withColumn("_spike", F.avg(y).over(w) + F.lit(sigma) * F.stddev_pop(y).over(w)))
 
 
 def with_weights(df: DataFrame, method: str = "none", percentile: float = 80.0,
-                 sigma: float = 2.0) -> DataFrame:
-    """Add ``weight``: price_level, spike, combined, quantile; none or unknown gives 1."""
-    y = F.col(TARGET)
+                 sigma: float = 2.0, target: str = TARGET) -> DataFrame:
+    """Add ``weight`` by the values of ``target``: price_level, spike, combined, quantile; none or unknown gives 1."""
+    y = F.col(target)
     if method in ("price_level", "spike", "combined"):
-        s = _stats(df, percentile, sigma)
+        s = _stats(df, percentile, sigma, target)
         if method == "price_level":
             wt = F.when(y >= F.col("_pct"), 2.0).otherwise(1.0)
         elif method == "spike":
@@ -29,7 +29,7 @@ def with_weights(df: DataFrame, method: str = "none", percentile: float = 80.0,
             wt = F.when(y >= F.col("_spike"), 4.0).when(y >= F.col("_pct"), 2.0).otherwise(1.0)
         return s.withColumn("weight", wt.cast("double")).drop("_pct", "_spike")
     if method == "quantile":
-        rank = F.row_number().over(Window.partitionBy(KEY).orderBy(TARGET, "ts"))
+        rank = F.row_number().over(Window.partitionBy(KEY).orderBy(target, "ts"))
         n = F.count(F.lit(1)).over(Window.partitionBy(KEY))
         return df.withColumn("weight", (F.lit(1.0) + F.lit(2.0) * rank / n).cast("double"))
     return df.withColumn("weight", F.lit(1.0))

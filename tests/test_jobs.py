@@ -6,13 +6,16 @@ import shutil
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pricegrid.functions.numeric import round_doubles
+from pricegrid.operators import boosting
 from pricegrid.operators import models as md
 from pricegrid.operators import profile as pf
 from pricegrid.operators.features import FEATURES, MATRIX_COLUMNS
 from pricegrid.operators.sarima import sarima_by_day, sarima_forecast
+from pricegrid.operators.weights import with_weights
 from pricegrid.plans import common, jobs
 from pricegrid.sources import feature_store as fs
 from pricegrid.sources.tables import SCHEMAS, SLOT_COLUMNS
@@ -175,13 +178,38 @@ def test_booster_stops_by_its_validation_rows(spark):
 
 def test_validation_curve_ends_after_patience(spark):
     rng = np.random.default_rng(2)
-    rows = spark.createDataFrame([(float(a), float((a > 0.5) * 10 + e)) for a, e in zip(rng.random(400), rng.normal(0, 3, 400))],
-                                 "x double, target double")
+    rows = spark.createDataFrame([(float(a), float((a > 0.5) * 10 + e), i >= 300) for i, (a, e) in enumerate(zip(rng.random(400), rng.normal(0, 3, 400)))],
+                                 "x double, target double, is_validation boolean")
     params = {"maxIter": 100, "maxDepth": 4, "stepSize": 0.5, "seed": 1}
-    rmse, best = md.validation_curve(rows.limit(300), rows.subtract(rows.limit(300)), ["x"], params, patience=4)
+    rmse, best = md.validation_curve(rows, ["x"], params, patience=4)
     assert len(rmse) == best + 4 and rmse[best - 1] == min(rmse)
 
 
+def test_boosting_goes_on_without_fitting_trees_again(spark, tmp_path):
+    # Made-up rows: a slope that takes many small steps.
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(float(a), float(20 * a + e), i % 4 == 0) for i, (a, e) in enumerate(zip(rng.random(600), rng.normal(0, 1, 600)))],
+                                 "x double, target double, is_validation boolean").cache()
+    params = {"maxIter": 12, "maxDepth": 2, "stepSize": 0.05, "seed": 1}
+    short = md.gbt_pipeline(["x"], params).fit(rows.filter("NOT is_validation"))
+    longer, rmse = boosting.add_trees(short, rows, "target", "is_validation", params, most=11, patience=5)
+    trees = longer.stages[-1].trees
+    assert [t.toDebugString for t in trees[:12]] == [t.toDebugString for t in short.stages[-1].trees] and len(trees) == 12 + len(rmse)
+    assert md.iteration_losses(longer, rows.filter("is_validation"), ["x"])[12:] == pytest.approx(rmse)
+    assert min(rmse) < md.iteration_losses(short, rows.filter("is_validation"), ["x"])[-1]
+    cut = boosting.first_trees(longer, 12)
+    same = lambda a, b: [r.prediction for r in md.predict(a, rows, ["x"]).collect()] == [r.prediction for r in md.predict(b, rows, ["x"]).collect()]
+    assert same(cut, short)
+    longer.write().save(f"{tmp_path}/model")
+    assert same(PipelineModel.load(f"{tmp_path}/model"), longer)
+
+
+def test_weights_follow_the_label(spark):
+    rows = spark.createDataFrame([("a", i, float(i), float(-i)) for i in range(10)], "series_id string, ts int, target double, low double")
+    heavy = lambda c: {r.ts for r in with_weights(rows, "price_level", target=c).collect() if r.weight == 2}
+    assert heavy("target") == {8, 9} and heavy("low") == {0, 1}
+
+
 def test_series_too_short_for_seasonal_model_has_nulls(spark):
     start = dt.datetime(2026, 3, 1)
     panel = spark.createDataFrame([("S", start + i * dt.timedelta(minutes=15), 50.0) for i in range(192)],

@@ -9,6 +9,7 @@ message counted twice.
 import shutil
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,6 +76,20 @@ def test_sheet_stream_scores_equal_batch(spark, data_dir, tmp_path, root_name):
     assert mismatches(again, want) == []
 
 
+def test_scores_start_with_a_batch_without_prices(spark, data_dir, tmp_path):
+    src, live = f"{data_dir}/sf0.001", tmp_path / "live"
+    live.mkdir()
+    shutil.copy(f"{src}/forecasts.parquet", live)
+    lines = pq.read_table(f"{src}/day_sheets.parquet")
+    priced = pc.match_substring(lines["file_path"], "target_price")
+    pq.write_table(lines.filter(pc.invert(priced)), live / "part-0.day_sheets.parquet")
+    run = lambda: streams.stream_daily_scores(spark, str(live), streams.table_stream(spark, str(live), "day_sheets", 1, "part-*.day_sheets.parquet"))
+    assert run().count() == 0
+    pq.write_table(lines.filter(priced), live / "part-1.day_sheets.parquet")
+    daily = (SQL / "daily_scorecard.sql").read_text().strip().rstrip(";")
+    assert mismatches(run().toPandas(), duck(src, DAILY_EVALUATED.format(daily=daily))) == []
+
+
 DECISIONS = """
 SELECT r.series_id, r.eval_date, a.alerts, r.retrain, r.reasons
 FROM ({retrain}) r JOIN ({alerts}) a USING (series_id, eval_date)
