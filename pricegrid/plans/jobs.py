@@ -17,6 +17,7 @@ Plan shape:
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 from functools import reduce
 
@@ -134,15 +135,15 @@ def feature_store_read(spark: SparkSession, root: str, version: str | None = Non
 
 def fit_model(train: DataFrame, kind: str = DEFAULT_MODEL, params: dict | None = None,
               weight_method: str = "none"):
-    """Fit the wavelet-band booster (default) or a single booster on all series' rows.
+    """Fit the wavelet-band booster (default), a single booster or one of shallower trees on all series' rows.
 
     The last fifth of each series' rows doesn't train: its error ends the fit.
     """
     train = sp.validation_tail_split(train)
-    params = {**md.GBT_PARAMS, **(params or {})}
+    params = {**(md.BASELINE_PARAMS if kind == "gbt_baseline" else md.GBT_PARAMS), **(params or {})}
     if kind == "wavelet_gbt":
         return md.fit_wavelet_gbt(train, FEATURES, params, weight_method)
-    if kind == "gbt":
+    if kind in ("gbt", "gbt_baseline"):
         return md.fit_gbt(train, FEATURES, params, weight_method=weight_method)
     raise ValueError(f"unknown model kind {kind!r}")
 
@@ -174,10 +175,10 @@ def run_folds(rows: DataFrame, test_days: int, n_splits: int, kind: str = DEFAUL
     """Fit and predict every kept rolling-origin fold; returns (last model, predictions, counts).
 
     Series whose test periods overlap share a model, trained on all rows of any series before the
-    first of these periods. The last model is the one trained on the latest rows. Predictions
-    carry fold, series_id, ts, target, prediction and the same-slot-yesterday price.
+    first of these periods. The last model is the one trained on the latest rows. Rows that are
+    numbered already are taken as they are. Predictions carry fold, series_id, ts, target, prediction and the same-slot-yesterday price.
     """
-    numbered = sp.numbered_rows(rows).checkpoint()
+    numbered = rows if "_j" in rows.columns else sp.numbered_rows(rows).checkpoint()
     preds, model = [], None
     for fold in range(n_splits):
         test = sp.fold_rows(numbered, fold, test_days, n_splits).filter(F.col("role") == "test")
@@ -236,6 +237,17 @@ def validated_model_path(spark: SparkSession, root: str, kind: str = DEFAULT_MOD
     return derived_path(spark, root, f"models/cross_validated/{kind}")
 
 
+def store_tuned_params(spark: SparkSession, root: str, params: dict) -> None:
+    """Keep booster settings for later training on this source folder."""
+    spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(derived_path(spark, root, "tuned"))
+
+
+def tuned_params(spark: SparkSession, root: str) -> dict:
+    """The settings that tuning has stored; none if it never ran."""
+    path = derived_path(spark, root, "tuned")
+    return json.loads(spark.read.text(path).first()[0]) if path_exists(spark, f"{path}/_SUCCESS") else {}
+
+
 def importance_table(spark: SparkSession, model) -> DataFrame:
     """(band, feature, importance) of every booster of a fitted model."""
     if isinstance(model, md.WaveletGBTModel):
@@ -256,8 +268,8 @@ def train_job(spark: SparkSession, root: str, test_days: int = TEST_DAYS, n_spli
 
     Writes the validation report, the feature snapshot, the model (with its
     configuration and feature names) and its feature importances below the
-    folder of stored data; ``path`` names another place for the model. ``params`` change
-    settings of the booster. Returns one row per fold with its pooled test metrics.
+    folder of stored data; ``path`` names another place for the model. The default model takes the settings
+    that tuning has found best, if any; ``params`` change settings of the booster. Returns one row per fold with its pooled test metrics.
     """
     out = derived_path(spark, root, "train")
     q.validation_report(candidate_rows(spark, root)).write.mode("overwrite").parquet(f"{out}/validation_report")
@@ -266,7 +278,7 @@ def train_job(spark: SparkSession, root: str, test_days: int = TEST_DAYS, n_spli
     store = feature_store_path(spark, root)
     fs.write_snapshot(spark, rows, store, version)
     stored = fs.read_snapshot(spark, store, version).drop("version")
-    params = {**md.GBT_PARAMS, **(params or {})}
+    params = {**md.GBT_PARAMS, **(tuned_params(spark, root) if kind == DEFAULT_MODEL else {}), **(params or {})}
     model, preds, counts = run_folds(stored, test_days, n_splits, kind, params, weight_method)
     path = path or model_path(spark, root, kind)
     md.save_model(spark, model, path, FEATURES, {**params, "kind": kind, "weight_method": weight_method,
