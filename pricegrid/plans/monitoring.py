@@ -56,15 +56,8 @@ def _within(period: Period) -> Column:
     return F.coalesce(day >= start, F.lit(True)) & F.coalesce(day <= end, F.lit(True))
 
 
-def feature_long(spark: SparkSession, root: str) -> DataFrame:
-    m = common.matrix(spark, root)
-    return m.select(KEY, "ts", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in FEATURES
-    ])).alias("_f")).select(KEY, "ts", "_f.feature", "_f.value")
-
-
 def _psi(spark: SparkSession, root: str, baseline: Period | None, recent: Period | None) -> DataFrame:
-    return mn.psi_by_feature(feature_long(spark, root), *map(_within, periods(spark, root, baseline, recent)))
+    return mn.psi_by_feature(common.matrix(spark, root), FEATURES, *map(_within, periods(spark, root, baseline, recent)))
 
 
 def psi_by_feature(spark: SparkSession, root: str, baseline: Period | None = None,

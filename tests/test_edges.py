@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -209,12 +210,20 @@ def test_retrain_on_falling_direction(spark):
 
 
 def test_psi_of_identical_periods_is_zero(spark):
-    rows = [("a", f, ts(i), float(v)) for i in range(40) for f, v in (("x", i % 7), ("flag", i % 2))]
-    df = spark.createDataFrame(rows, "series_id string, feature string, ts timestamp_ntz, value double")
-    out = mn.psi_by_feature(df, F.lit(True), F.lit(True)).collect()
+    df = spark.createDataFrame([("s", float(i % 17), 5.0, None) for i in range(200)], "series_id string, a double, b double, c double")
+    out = mn.psi_by_feature(df, ["a", "b", "c"], F.lit(True), F.lit(True)).collect()
     assert len(out) == 2 and all(abs(r["psi"]) < 1e-12 and r["dropped_recent"] == 0 for r in out)
 
 
+def test_psi_counts_values_by_the_deciles_of_the_baseline(spark):
+    # Made-up values: 0 to 99 before; afterwards only the lowest tenth, and two values outside.
+    df = spark.createDataFrame([("s", float(i), False) for i in range(100)] + [("s", float(i % 10), True) for i in range(50)]
+                               + [("s", -1.0, True), ("s", 500.0, True)], "series_id string, a double, late boolean")
+    row = mn.psi_by_feature(df, ["a"], ~F.col("late"), F.col("late")).first()
+    want = 0.9 * np.log(1 / 0.1) + 9 * -0.1 * np.log(1e-8 / (0.1 + 1e-8))
+    assert row.dropped_recent == 2 and abs(row.psi - want) < 1e-4
+
+
 def test_normal_quantile_matches_reference_algorithm(spark):
     ps = [1e-10, 0.001, 0.02425, 0.1, 0.3, 0.5, 0.7, 0.975, 0.999999]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
