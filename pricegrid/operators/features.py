@@ -152,3 +152,10 @@ def feature_columns(df: DataFrame) -> list[str]:
     """The feature columns of a matrix, in its column order."""
     skip = {KEY, "ts", TARGET, "target_observed", DAY}
     return [c for c in df.columns if c not in skip]
+
+
+def feature_groups() -> dict[str, list[str]]:
+    """The groups of features that a model can be trained without."""
+    return {"price": [c for c in FEATURES if c.startswith("user_price")],
+            "actual": ["actual_sys_load_lag_1d", "actual_wind_solar_lag_1d"],
+            "date": FEATURES[FEATURES.index("hour"):FEATURES.index("hour_cos") + 1]}

@@ -134,7 +134,7 @@ def feature_store_read(spark: SparkSession, root: str, version: str | None = Non
 # --- fitting and rolling-origin validation --------------------------------------------------
 
 def fit_model(train: DataFrame, kind: str = DEFAULT_MODEL, params: dict | None = None,
-              weight_method: str = "none"):
+              weight_method: str = "none", features: list[str] = FEATURES):
     """Fit the wavelet-band booster (default), a single booster or one of shallower trees on all series' rows.
 
     The last fifth of each series' rows doesn't train: its error ends the fit.
@@ -142,9 +142,9 @@ def fit_model(train: DataFrame, kind: str = DEFAULT_MODEL, params: dict | None =
     train = sp.validation_tail_split(train)
     params = {**(md.BASELINE_PARAMS if kind == "gbt_baseline" else md.GBT_PARAMS), **(params or {})}
     if kind == "wavelet_gbt":
-        return md.fit_wavelet_gbt(train, FEATURES, params, weight_method)
+        return md.fit_wavelet_gbt(train, features, params, weight_method)
     if kind in ("gbt", "gbt_baseline"):
-        return md.fit_gbt(train, FEATURES, params, weight_method=weight_method)
+        return md.fit_gbt(train, features, params, weight_method=weight_method)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
