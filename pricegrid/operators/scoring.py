@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import normal_quantile
+from ..functions.calendar import tariff_period
+from ..functions.numeric import nan_to_null, normal_quantile
 from ..spec import KEY
 from .metrics import metric_bundle
 
@@ -19,6 +20,8 @@ DAILY_COLUMNS = [KEY, "target_date", "n_forecast", "n_samples", "evaluated", "ma
 POOLED_COLUMNS = [KEY, "n_days", "n_samples", "mae", "rmse", "mape", "smape", "r2",
                   "direction_accuracy", "spike_threshold", "spike_capture_rate",
                   "spike_false_alarm_rate", "spike_miss_rate"]
+#: A price this near to a bound counts as inside.
+BOUND_SLACK = 1e-6
 
 
 def current_run(forecasts: DataFrame) -> DataFrame:
@@ -55,6 +58,22 @@ def pooled_scorecard(attached: DataFrame, start=None, end=None, sigma: float = 2
     return b.select(*POOLED_COLUMNS)
 
 
+def forecast_intervals(attached: DataFrame, level: float = 0.9, days: int = 30) -> DataFrame:
+    """Each forecast price with bounds that hold a share ``level`` of the series' own recent errors.
+
+    The errors are those of the ``days`` days before, in the same tariff period. ``covered`` tells whether the price came
+    to lie between the bounds. All rows of a day share one window frame, so quantiles are taken once a day.
+    """
+    recent = Window.partitionBy(KEY, "_period").orderBy(F.unix_date("target_date")).rangeBetween(-days, -1)
+    known = {"predicted": nan_to_null("predicted"), "actual": nan_to_null("actual")}
+    rows = attached.withColumns(known).withColumns({"_period": tariff_period("ts"), "_error": F.col("actual") - F.col("predicted")})
+    rows = rows.withColumns({"n_errors": F.count("_error").over(recent),
+                             "_q": F.percentile("_error", [(1 - level) / 2, (1 + level) / 2]).over(recent)})
+    lower, upper = (F.col("predicted") + F.col("_q")[i] for i in (0, 1))
+    return rows.select(KEY, "target_date", "ts", "predicted", lower.alias("confidence_lower"), upper.alias("confidence_upper"), "n_errors",
+                       F.col("actual").between(lower - BOUND_SLACK, upper + BOUND_SLACK).alias("covered"))
+
+
 def error_trend(attached: DataFrame, month: str | None = None, last_days: int | None = None) -> DataFrame:
     """Per scored pair: actual, forecast, errors, and the series' range of actuals."""
     pairs = attached.filter(F.col("scored"))

@@ -21,7 +21,7 @@ import json
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_doubles
@@ -33,12 +33,13 @@ from ..operators import scoring as sc
 from ..operators import splits as sp
 from ..operators.features import FEATURES, MATRIX_COLUMNS, feature_matrix
 from ..operators.panel import build_panel
+from ..operators.point_in_time import RUN_LEAD_HOURS, SEEN_FEATURES, with_seen_actuals
 from ..operators.sarima import sarima_by_day
 from ..sources import feature_store as fs
 from ..sources.day_sheets import ingest_day_sheets
 from ..sources.readings import current_actuals
 from ..sources.sinks import derived_path, path_exists, upsert_partitions, write_forecasts
-from ..spec import KEY, TARGET, TARGET_FIELD
+from ..spec import KEY, KNOWN_AHEAD, TARGET, TARGET_FIELD
 from . import common
 from .prep import N_SPLITS, TEST_DAYS
 from .quality import candidate_rows
@@ -73,16 +74,9 @@ def cut_long(spark: SparkSession, root: str, lo: dt.datetime, hi: dt.datetime) -
     return sheets, actuals
 
 
-def range_features(spark: SparkSession, root: str, start, end, history_days: int = HISTORY_DAYS,
-                   before_prices: bool = False) -> DataFrame:
-    """Feature rows of the days [start, end], each built only from its own cut of the data.
-
-    The cut of day D holds D and the ``history_days`` before it, so a day has the same features in any range.
-    Every row is copied to the days that it is history of, and each series and day is then a
-    series of its own: long ranges spread over many tasks. With ``before_prices``, prices of D and later are
-    taken as missing, as they are when D is forecast.
-    """
-    start, end = as_date(start), as_date(end)
+def range_panel(spark: SparkSession, root: str, start: dt.date, end: dt.date, history_days: int = HISTORY_DAYS,
+                before_prices: bool = False) -> DataFrame:
+    """A panel of its own for every series and day of [start, end], keyed by both: the day and the ``history_days`` before it."""
     lo = dt.datetime.combine(start - dt.timedelta(days=history_days), dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     # A day's midnight also closes the day before.
@@ -95,7 +89,19 @@ def range_features(spark: SparkSession, root: str, start, end, history_days: int
         return dealt.select(F.struct(KEY, F.col("_for").alias("day")).alias(KEY), "field_name", "ts",
                             F.when(~hidden, F.col("value")).alias("value"))
 
-    panel = build_panel(*map(by_day, cut_long(spark, root, lo, hi)), keep_day=True)
+    return build_panel(*map(by_day, cut_long(spark, root, lo, hi)), keep_day=True)
+
+
+def range_features(spark: SparkSession, root: str, start, end, history_days: int = HISTORY_DAYS,
+                   before_prices: bool = False) -> DataFrame:
+    """Feature rows of the days [start, end], each built only from its own cut of the data.
+
+    The cut of day D holds D and the ``history_days`` before it, so a day has the same features in any range.
+    Every row is copied to the days that it is history of, and each series and day is then a
+    series of its own: long ranges spread over many tasks. With ``before_prices``, prices of D and later are
+    taken as missing, as they are when D is forecast.
+    """
+    panel = range_panel(spark, root, as_date(start), as_date(end), history_days, before_prices)
     m = feature_matrix(panel, common.table(spark, root, "rest_days"), day_ahead=True)
     return (m.filter(F.to_date("ts") == F.col(f"{KEY}.day")).withColumn(KEY, F.col(f"{KEY}.{KEY}"))
             .select(*MATRIX_COLUMNS))
@@ -131,6 +137,23 @@ def feature_store_read(spark: SparkSession, root: str, version: str | None = Non
     return fs.read_snapshot(spark, feature_store_path(spark, root), version)
 
 
+def point_in_time_store(spark: SparkSession, root: str) -> str:
+    """The feature store whose actuals are those that each day's forecast run saw."""
+    return derived_path(spark, root, "feature_store_point_in_time")
+
+
+def point_in_time_features(spark: SparkSession, root: str, version: str = "v1", lead_hours: int = RUN_LEAD_HOURS) -> DataFrame:
+    """The features of measured actuals as each day's run saw them, ``lead_hours`` before the day.
+
+    Stores the whole matrix with them as snapshot ``version`` of a store of its own, which ``train_job`` can train on.
+    """
+    lines, readings = (common.table(spark, root, t) for t in ("day_sheets", "readings"))
+    rows = with_seen_actuals(common.matrix(spark, root).select(*MATRIX_COLUMNS), readings, lines, lead_hours)
+    store = point_in_time_store(spark, root)
+    fs.write_snapshot(spark, rows, store, version)
+    return round_doubles(fs.read_snapshot(spark, store, version).select(KEY, "ts", *SEEN_FEATURES))
+
+
 # --- fitting and rolling-origin validation --------------------------------------------------
 
 def fit_model(train: DataFrame, kind: str = DEFAULT_MODEL, params: dict | None = None,
@@ -263,26 +286,27 @@ def importance_table(spark: SparkSession, model) -> DataFrame:
 
 def train_job(spark: SparkSession, root: str, test_days: int = TEST_DAYS, n_splits: int = N_SPLITS,
               weight_method: str = "combined", kind: str = DEFAULT_MODEL, version: str | None = None,
-              params: dict | None = None, path: str | None = None) -> DataFrame:
+              params: dict | None = None, path: str | None = None, store: str | None = None) -> DataFrame:
     """Validate, build features, snapshot, cross-validate, save the last fold's model and report.
 
     Writes the validation report, the feature snapshot, the model (with its
     configuration and feature names) and its feature importances below the
     folder of stored data; ``path`` names another place for the model. The default model takes the settings
-    that tuning has found best, if any; ``params`` change settings of the booster. Returns one row per fold with its pooled test metrics.
+    that tuning has found best, if any; ``params`` change settings of the booster. With ``store``, training takes the
+    snapshot ``version`` (default: the latest) of that feature store instead of a new one. Returns one row per fold with its pooled test metrics.
     """
     out = derived_path(spark, root, "train")
     q.validation_report(candidate_rows(spark, root)).write.mode("overwrite").parquet(f"{out}/validation_report")
-    rows = observed_complete_rows(spark, root).select(*MATRIX_COLUMNS)
-    version = version or "train-" + fs._new_commit_id()
-    store = feature_store_path(spark, root)
-    fs.write_snapshot(spark, rows, store, version)
-    stored = fs.read_snapshot(spark, store, version).drop("version")
+    if store is None:
+        rows = observed_complete_rows(spark, root).select(*MATRIX_COLUMNS)
+        version, store = version or "train-" + fs._new_commit_id(), feature_store_path(spark, root)
+        fs.write_snapshot(spark, rows, store, version)
+    stored = sp.complete_rows(fs.read_snapshot(spark, store, version).drop("version")).filter("target_observed")
     params = {**md.GBT_PARAMS, **(tuned_params(spark, root) if kind == DEFAULT_MODEL else {}), **(params or {})}
     model, preds, counts = run_folds(stored, test_days, n_splits, kind, params, weight_method)
     path = path or model_path(spark, root, kind)
     md.save_model(spark, model, path, FEATURES, {**params, "kind": kind, "weight_method": weight_method,
-                                                 "snapshot": version})
+                                                 "store": store, "snapshot": version})
     importance_table(spark, model).write.mode("overwrite").parquet(f"{path}/importance")
     return round_doubles(fold_pooled_metrics(preds, counts))
 
@@ -321,6 +345,27 @@ def day_ahead_forecast(spark: SparkSession, root: str, path: str, day=None,
                          .select(KEY, "target_date", "ts", "predicted"))
 
 
+def price_sensitivity(spark: SparkSession, root: str, path: str, day=None, factors: tuple[float, ...] = (0.9, 1.1),
+                      history_days: int = HISTORY_DAYS) -> DataFrame:
+    """How day D's forecast moves when one published plan is multiplied by a factor, for every plan and factor.
+
+    Each case is a copy of the panel with that plan changed on D, so everything that rests on it follows: net load, shares, ramps.
+    """
+    d = as_date(day) if day is not None else common.newest_plan_day(spark, root)
+    panel = _require_rows(range_panel(spark, root, d, d, history_days, before_prices=True), f"day {d}")
+    cases = [("", 1.0), *((field, float(factor)) for field in KNOWN_AHEAD for factor in factors)]
+    case = F.explode(F.array(*(F.struct(F.lit(f).alias("field_name"), F.lit(x).alias("factor")) for f, x in cases)))
+    changed = F.to_date("ts") == F.lit(d)
+    copies = panel.withColumn("_case", case).withColumns({
+        KEY: F.struct(F.col(f"{KEY}.{KEY}").alias(KEY), "_case.field_name", "_case.factor"),
+        **{f: F.when(changed & (F.col("_case.field_name") == f), F.col(f) * F.col("_case.factor")).otherwise(F.col(f)) for f in KNOWN_AHEAD}})
+    rows = feature_matrix(copies.drop("_case"), common.table(spark, root, "rest_days")).filter(changed)
+    scored = md.score_saved(spark, path, rows.select(*MATRIX_COLUMNS)).select(f"{KEY}.*", "ts", F.col("prediction").alias("predicted"))
+    published = F.max(F.when(F.col("field_name") == "", F.col("predicted"))).over(Window.partitionBy(KEY, "ts"))
+    return round_doubles(scored.withColumn("base", published).filter("field_name != ''")
+                         .select(KEY, "ts", "field_name", "factor", "base", "predicted", (F.col("predicted") - F.col("base")).alias("change")))
+
+
 BACKTEST_COLUMNS = [KEY, "target_date", "n_samples", "evaluated", "mae", "rmse", "mape", "direction_accuracy"]
 
 

@@ -156,6 +156,28 @@ def test_backtest_days_equal_single_day_forecasts(spark, sf001, folds, tmp_path)
     assert (bt.loc[bt["evaluated"], "n_samples"] > 0).all()
 
 
+def test_changed_plans_move_only_what_rests_on_them(spark, sf001, folds, tmp_path):
+    path = str(tmp_path / "model")
+    md.save_model(spark, folds[0], path, FEATURES, {"kind": "gbt"})
+    day = common.newest_target_day(spark, sf001)
+    got = jobs.price_sensitivity(spark, sf001, path, day, factors=(1.0, 1.5)).toPandas()
+    base = jobs.day_ahead_forecast(spark, sf001, path, day).toPandas()
+    assert len(got) == 20 * len(base) and not got.duplicated(["series_id", "ts", "field_name", "factor"]).any()
+    one = got[(got.field_name == "sys_load_pred") & (got.factor == 1.0)]
+    assert mismatches(one[["series_id", "ts", "base"]].rename(columns={"base": "predicted"}), base) == []
+    assert (got.change[got.factor == 1.0] == 0).all() and (got.change[got.factor == 1.5] != 0).any()
+    # The same change made in the published sheets gives the same forecast, apart from slots that a neighbouring day fills.
+    sheets = spark.read.parquet(f"{sf001}/day_sheets.parquet")
+    hit = (F.col("trade_date") == F.lit(day)) & F.col("file_path").endswith("/sys_load_pred.csv")
+    sheets.select(*[F.when(hit, F.col(c) * 1.5).otherwise(F.col(c)).alias(c) if c in SLOT_COLUMNS and c != "slot_2400" else F.col(c)
+                    for c in sheets.columns]).write.parquet(f"{tmp_path}/day_sheets.parquet")
+    for name in ("readings", "rest_days"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+    want = jobs.day_ahead_forecast(spark, str(tmp_path), path, day).toPandas()
+    more = got[(got.field_name == "sys_load_pred") & (got.factor == 1.5)].merge(want, on=["series_id", "ts"])
+    assert len(more) == len(want) and np.isclose(more.predicted_x, more.predicted_y, atol=1e-5).mean() > 0.95
+
+
 def test_ended_series_does_not_shorten_training_of_others(spark):
     # Made-up periods: B ends before the others are tested, C overlaps A.
     day = dt.datetime(2026, 3, 1)

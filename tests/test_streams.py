@@ -6,6 +6,7 @@ final table must equal the batch result over the whole table, with no day or
 message counted twice.
 """
 
+import datetime as dt
 import shutil
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricegrid.plans import streams
+from pricegrid.streaming import monitor
 from tests.compare import duck, mismatches
 
 SQL = Path(__file__).resolve().parents[1] / "pricegrid" / "plans" / "sql"
@@ -106,3 +108,20 @@ def test_metric_stream_decisions_equal_batch(spark, data_dir, tmp_path, root_nam
     want = duck(src, sql)
     assert mismatches(got, want) == []
     assert mismatches(again, want) == []
+
+
+def test_a_late_record_changes_the_decisions_of_six_records_at_most(spark):
+    # Made-up records on every other day, one of them delivered again with a far lower error.
+    day = dt.date(2026, 3, 1)
+    days = [day + dt.timedelta(days=2 * i) for i in range(14)]
+    history = lambda late: spark.createDataFrame(
+        [(s, d, 1.0 if (s, d) == ("A", late) else 30.0, 60.0) for s in "AB" for d in days],
+        "series_id string, eval_date date, mape double, direction_accuracy double")
+    for at in (0, 2, 6, 13):
+        before, after = (monitor.decisions(history(late)).toPandas() for late in (None, days[at]))
+        changed = spark.createDataFrame([("A", days[at])], "series_id string, eval_date date")
+        got = monitor.changed_decisions(history(days[at]), changed).toPandas()
+        assert sorted(got.eval_date) == days[at:at + 6] and set(got.series_id) == {"A"}
+        named = lambda t: t[[s == "A" and d in set(got.eval_date) for s, d in zip(t.series_id, t.eval_date)]]
+        assert mismatches(got, named(after)) == []
+        assert mismatches(before.drop(named(before).index), after.drop(named(after).index)) == []
