@@ -13,9 +13,12 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from pricegrid.operators import scoring
 from pricegrid.plans import streams
-from pricegrid.streaming import monitor
+from pricegrid.sources.day_sheets import ingest_day_sheets
+from pricegrid.streaming import closing, monitor
 from tests.compare import duck, mismatches
 
 SQL = Path(__file__).resolve().parents[1] / "pricegrid" / "plans" / "sql"
@@ -92,6 +95,34 @@ def test_scores_start_with_a_batch_without_prices(spark, data_dir, tmp_path):
     assert mismatches(run().toPandas(), duck(src, DAILY_EVALUATED.format(daily=daily))) == []
 
 
+@pytest.mark.parametrize("root_name, order", [("sf0.01", "sheet_row_id"), ("odd", "description")])
+def test_closed_days_count_the_lines_in_time(spark, data_dir, tmp_path, root_name, order):
+    src = f"{data_dir}/{root_name}"
+    got, again = _run_in_two_parts(spark, tmp_path, src, "day_sheets", [order], streams.stream_close_days, extra_tables=("forecasts",))
+    assert mismatches(again, got) == []
+    daily = duck(src, (SQL / "daily_scorecard.sql").read_text())
+    revised = daily[["series_id", "target_date", "n_samples", "mae"]].rename(columns={"n_samples": "revised_n_samples", "mae": "revised_mae"})
+    assert mismatches(got[list(revised.columns)], revised) == []
+    # Final scores: those of tables that hold only what was published before the day's end.
+    lines = spark.read.parquet(f"{src}/day_sheets.parquet").withColumn("_published", closing.publication_time("updated_at"))
+    forecasts = spark.read.parquet(f"{src}/forecasts.parquet")
+    days = sorted(set(got.target_date))
+    assert got.late_lines.sum() > 0
+    for day in {days[0], days[len(days) // 2], days[-1], got.target_date[got.late_lines.idxmax()]}:
+        end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+        prices = ingest_day_sheets(lines.where(F.col("_published").isNull() | (F.col("_published") < end)).drop("_published"))
+        prices = prices.where("field_name = 'target_price'").withColumnRenamed("value", "actual")
+        run = scoring.current_run(forecasts.where(F.col("target_date") == F.lit(day)))
+        want = scoring.daily_scorecard(scoring.attach_actuals(run, prices)).select("series_id", "target_date", *closing.SCORES).toPandas()
+        assert mismatches(got.loc[got.target_date == day, list(want.columns)], want) == []
+
+
+def test_publication_times(spark):
+    texts = ["2026-01-02 03:04:05", "2026/01/02 03:04", "02.01.2026 03:04", "2026-02-31 00:00:00", "yesterday", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(closing.publication_time("t")).collect()
+    assert [r[0] and r[0].isoformat(" ") for r in rows] == ["2026-01-02 03:04:05", "2026-01-02 03:04:00", "2026-01-02 03:04:00", None, None, None, None]
+
+
 DECISIONS = """
 SELECT r.series_id, r.eval_date, a.alerts, r.retrain, r.reasons
 FROM ({retrain}) r JOIN ({alerts}) a USING (series_id, eval_date)
