@@ -10,6 +10,7 @@ import datetime as dt
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -97,7 +98,16 @@ def test_scores_start_with_a_batch_without_prices(spark, data_dir, tmp_path):
 
 @pytest.mark.parametrize("root_name, order", [("sf0.01", "sheet_row_id"), ("odd", "description")])
 def test_closed_days_count_the_lines_in_time(spark, data_dir, tmp_path, root_name, order):
-    src = f"{data_dir}/{root_name}"
+    # Publication times made up for the test: every third line comes out the morning after its day.
+    made = tmp_path / "made"
+    made.mkdir()
+    shutil.copy(f"{data_dir}/{root_name}/forecasts.parquet", made)
+    sheets = pq.read_table(f"{data_dir}/{root_name}/day_sheets.parquet")
+    times = [f"{day + dt.timedelta(days=1)} 06:00:00" if i % 3 == 0 else text for i, day, text in
+             zip(*(sheets[c].to_pylist() for c in ("sheet_row_id", "trade_date", "updated_at")))]
+    pq.write_table(sheets.set_column(sheets.column_names.index("updated_at"), "updated_at", pa.array(times, pa.string())),
+                   made / "day_sheets.parquet")
+    src = str(made)
     got, again = _run_in_two_parts(spark, tmp_path, src, "day_sheets", [order], streams.stream_close_days, extra_tables=("forecasts",))
     assert mismatches(again, got) == []
     daily = duck(src, (SQL / "daily_scorecard.sql").read_text())
@@ -107,7 +117,7 @@ def test_closed_days_count_the_lines_in_time(spark, data_dir, tmp_path, root_nam
     lines = spark.read.parquet(f"{src}/day_sheets.parquet").withColumn("_published", closing.publication_time("updated_at"))
     forecasts = spark.read.parquet(f"{src}/forecasts.parquet")
     days = sorted(set(got.target_date))
-    assert got.late_lines.sum() > 0
+    assert got.late_lines.sum() > 0 and (got.n_samples < got.revised_n_samples).any()
     for day in {days[0], days[len(days) // 2], days[-1], got.target_date[got.late_lines.idxmax()]}:
         end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
         prices = ingest_day_sheets(lines.where(F.col("_published").isNull() | (F.col("_published") < end)).drop("_published"))
