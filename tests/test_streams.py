@@ -166,3 +166,20 @@ def test_a_late_record_changes_the_decisions_of_six_records_at_most(spark):
         named = lambda t: t[[s == "A" and d in set(got.eval_date) for s, d in zip(t.series_id, t.eval_date)]]
         assert mismatches(got, named(after)) == []
         assert mismatches(before.drop(named(before).index), after.drop(named(after).index)) == []
+
+
+@pytest.mark.parametrize("job, name", [
+    (streams.stream_close_days, "day_sheets"),
+])
+def test_streams_read_a_table_stored_as_a_folder_of_files(spark, data_dir, tmp_path, job, name):
+    src = f"{data_dir}/sf0.001"
+    shutil.copy(f"{src}/forecasts.parquet", tmp_path)
+    rows = pq.read_table(f"{src}/{name}.parquet")
+    half = rows.num_rows // 2
+    (tmp_path / f"{name}.parquet").mkdir()
+    pq.write_table(rows.slice(0, half), tmp_path / f"{name}.parquet" / "part-0.parquet")
+    first = job(spark, str(tmp_path)).count()
+    pq.write_table(rows.slice(half), tmp_path / f"{name}.parquet" / "part-1.parquet")
+    got = job(spark, str(tmp_path)).toPandas()
+    assert 0 < first <= len(got)
+    assert mismatches(got, job(spark, src).toPandas()) == []
