@@ -172,6 +172,7 @@ def test_a_late_record_changes_the_decisions_of_six_records_at_most(spark):
     (streams.stream_close_days, "day_sheets"),
     (streams.stream_daily_scores, "day_sheets"),
     (streams.stream_retrain_monitor, "metric_log"),
+    (streams.stream_readings_upsert, "readings"),
 ])
 def test_streams_read_a_table_stored_as_a_folder_of_files(spark, data_dir, tmp_path, job, name):
     src = f"{data_dir}/sf0.001"
