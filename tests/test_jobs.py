@@ -274,3 +274,11 @@ def test_seasonal_backtest_repeats_a_repeating_day_and_ignores_later_prices(spar
     whole = spark.createDataFrame([("R", first + i * step, float(i % 96)) for i in range(960)], prices.schema)
     repeated = sarima_by_day(whole, *days).toPandas().sort_values("ts")
     assert np.allclose(repeated["predicted"], np.tile(np.arange(96.0), 2), atol=1e-6)
+
+
+def test_rows_of_one_series_are_dealt_over_all_partitions_for_a_fit(spark):
+    rows = spark.range(4000).selectExpr("'a' AS series_id", "CAST(id AS DOUBLE) AS x", "2.0 * id AS target", "id >= 3200 AS is_validation")
+    with md.booster_rows(rows.repartition(4, "series_id"), ["x"]) as (_, prepared):
+        sizes = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == spark.sparkContext.defaultParallelism and min(sizes) > 500
+        assert sorted((r._features[0], r.target) for r in prepared.collect()) == [(float(i), 2.0 * i) for i in range(4000)]
