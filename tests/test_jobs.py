@@ -282,3 +282,28 @@ def test_rows_of_one_series_are_dealt_over_all_partitions_for_a_fit(spark):
         sizes = [r["count"] for r in prepared.groupBy(F.spark_partition_id()).count().collect()]
         assert len(sizes) == spark.sparkContext.defaultParallelism and min(sizes) > 500
         assert sorted((r._features[0], r.target) for r in prepared.collect()) == [(float(i), 2.0 * i) for i in range(4000)]
+
+
+def _fit_rows(spark, n=400):
+    """Made-up rows of one series whose target follows its only feature; the last fifth is for validation."""
+    return spark.range(n).selectExpr("'S' series_id", "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, 0, 15 * int(id)) ts",
+                                     "double(id % 7) f0", "double(id % 7) * 2 target", f"id >= {n * 4 // 5} is_validation")
+
+
+def test_a_weighted_fit_is_ended_by_validation_rows_that_have_no_weight(spark):
+    params = {"maxIter": 3, "maxDepth": 2, "stepSize": 0.5, "seed": 1}
+    model = md.fit_gbt(_fit_rows(spark), ["f0"], params, weight_method="combined")
+    assert model.stages[-1].getNumTrees == 3
+
+
+def test_training_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        computed.add(1)
+        return x
+
+    with md.booster_rows(_fit_rows(spark).withColumn("f0", counted("f0")), ["f0"]) as (_, rows):
+        assert rows.count() == 400
+    assert computed.value == 400
