@@ -307,3 +307,11 @@ def test_training_rows_are_computed_once(spark):
     with md.booster_rows(_fit_rows(spark).withColumn("f0", counted("f0")), ["f0"]) as (_, rows):
         assert rows.count() == 400
     assert computed.value == 400
+
+
+def test_periods_of_different_folds_share_a_model_where_they_overlap(spark):
+    # Made-up test periods: B ends a day before A, so its last fold tests the day of A's first.
+    rows = [(0, "A", "2026-03-09"), (1, "A", "2026-03-10"), (0, "B", "2026-03-08"), (1, "B", "2026-03-09")]
+    test = spark.createDataFrame(rows, "fold int, series_id string, day string").selectExpr("fold", "series_id", "CAST(day AS timestamp_ntz) ts")
+    got = [(str(first)[:10], sorted(map(tuple, group.collect()))) for first, group in jobs.overlapping_tests(test)]
+    assert got == [("2026-03-08", [(0, "B")]), ("2026-03-09", [(0, "A"), (1, "B")]), ("2026-03-10", [(1, "A")])]
