@@ -29,6 +29,10 @@ def filled(long, strategy):
     return rows["value"].tolist()
 
 
+def test_lines_reach_over_blocks(long):
+    assert filled(long, "linear") == pytest.approx([min(max(i, 1000), 9000) for i in range(SLOTS)])
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
