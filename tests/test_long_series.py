@@ -33,6 +33,10 @@ def test_lines_reach_over_blocks(long):
     assert filled(long, "linear") == pytest.approx([min(max(i, 1000), 9000) for i in range(SLOTS)])
 
 
+def test_last_known_values_reach_over_blocks(long):
+    assert filled(long, "ffill") == [1000 if i < 5000 else 5000 if i < 9000 else 9000 for i in range(SLOTS)]
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
