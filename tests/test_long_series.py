@@ -37,6 +37,10 @@ def test_last_known_values_reach_over_blocks(long):
     assert filled(long, "ffill") == [1000 if i < 5000 else 5000 if i < 9000 else 9000 for i in range(SLOTS)]
 
 
+def test_the_mean_is_that_of_all_blocks(long):
+    assert filled(long, "mean") == pytest.approx([i if i % 4000 == 1000 else 5000 for i in range(SLOTS)])
+
+
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
