@@ -49,6 +49,11 @@ def exchanged(df):
     return [x.split("hashpartitioning", 1)[1] for x in plan(df).splitlines() if "hashpartitioning" in x]
 
 
+def test_wide_rows_are_not_shuffled_by_timestamp(long):
+    made = exchanged(pn.merge_panel(long))
+    assert made and not [x for x in made if "ts#" in x]
+
+
 @pytest.mark.parametrize("report", [q.validation_report])
 def test_fences_are_broadcast(long, report):
     made = plan(report(long))
