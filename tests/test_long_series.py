@@ -54,7 +54,7 @@ def test_wide_rows_are_not_shuffled_by_timestamp(long):
     assert made and not [x for x in made if "ts#" in x]
 
 
-@pytest.mark.parametrize("report", [q.validation_report])
+@pytest.mark.parametrize("report", [q.validation_report, q.approx_outlier_fences])
 def test_fences_are_broadcast(long, report):
     made = plan(report(long))
     assert "BroadcastHashJoin" in made or "BroadcastNestedLoopJoin" in made
