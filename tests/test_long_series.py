@@ -54,6 +54,11 @@ def test_wide_rows_are_not_shuffled_by_timestamp(long):
     assert made and not [x for x in made if "ts#" in x]
 
 
+@pytest.mark.parametrize("count", [q.time_continuity])
+def test_timestamps_are_counted_without_a_shuffle_by_timestamp(long, count):
+    assert not [x for x in exchanged(count(long)) if "ts#" in x]
+
+
 @pytest.mark.parametrize("report", [q.validation_report, q.approx_outlier_fences])
 def test_fences_are_broadcast(long, report):
     made = plan(report(long))
