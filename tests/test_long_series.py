@@ -54,7 +54,7 @@ def test_wide_rows_are_not_shuffled_by_timestamp(long):
     assert made and not [x for x in made if "ts#" in x]
 
 
-@pytest.mark.parametrize("count", [q.time_continuity])
+@pytest.mark.parametrize("count", [q.time_continuity, q.duplicate_timestamps])
 def test_timestamps_are_counted_without_a_shuffle_by_timestamp(long, count):
     assert not [x for x in exchanged(count(long)) if "ts#" in x]
 
