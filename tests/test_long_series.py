@@ -54,13 +54,25 @@ def test_wide_rows_are_not_shuffled_by_timestamp(long):
     assert made and not [x for x in made if "ts#" in x]
 
 
-@pytest.mark.parametrize("count", [q.time_continuity, q.duplicate_timestamps])
+@pytest.mark.parametrize("count", [q.time_continuity, q.duplicate_timestamps, q.timestamp_alignment])
 def test_timestamps_are_counted_without_a_shuffle_by_timestamp(long, count):
     assert not [x for x in exchanged(count(long)) if "ts#" in x]
 
 
-@pytest.mark.parametrize("report", [q.validation_report, q.approx_outlier_fences])
+@pytest.mark.parametrize("report", [q.approx_outlier_fences, q.validation_report])
 def test_fences_are_broadcast(long, report):
     made = plan(report(long))
     assert "BroadcastHashJoin" in made or "BroadcastNestedLoopJoin" in made
     assert "SortMergeJoin" not in made and "Window" not in made
+
+
+def test_rolling_prices_reach_back_over_blocks(spark):
+    ts = F.timestamp_add("MINUTE", (F.col("id") * 15).cast("int"), F.lit(START).cast("timestamp_ntz"))
+    price = F.when(F.col("id") % 7 != 3, (F.col("id") * 37 % 101).cast("double"))
+    panel = pn.with_day(spark.range(40 * 96).select(F.lit("A").alias("series_id"), ts.alias("ts"), price.alias("target")))
+    got = ft.rolling_price_stats(panel)
+    assert "specifiedwindowframe" not in plan(got)
+    want = panel.select("series_id", "ts", *(c.alias(n) for n, c in ft.rolling_price_columns().items()))
+    got, want = (x.toPandas().sort_values("ts", ignore_index=True) for x in (got, want))
+    for c in want.columns[2:]:
+        assert got[c].tolist() == pytest.approx(want[c].tolist(), nan_ok=True)
