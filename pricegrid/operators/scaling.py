@@ -1,17 +1,18 @@
 """Per-series clipping and scaling fitted on one period and applied to another.
 
-Statistics are aggregated per series (a small table keyed by series_id) and
-joined back on series_id; the feature rows keep their partitioning, so the
-join moves only the statistics.
+Statistics for scaling are windows over each series, so the feature rows are
+computed once for both periods and keep their partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..spec import KEY
-from .quality import GROUP, with_fences
+from .quality import GROUP, in_range, time_range, with_fences
 
 
 def clip_outliers_iqr(long: DataFrame, factor: float = 3.0, group=GROUP) -> DataFrame:
@@ -23,57 +24,29 @@ def clip_outliers_iqr(long: DataFrame, factor: float = 3.0, group=GROUP) -> Data
     return f.select(*group, "ts", clipped.alias("value"))
 
 
-def _period(df: DataFrame, start, end) -> DataFrame:
-    from .quality import time_range
-    return time_range(df, start, end)
-
-
-def fit_standard(fit_rows: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        aggs += [F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_std_{c}")]
-    return fit_rows.groupBy(KEY).agg(*aggs)
+def _with_stats(df: DataFrame, cols: list[str], fit_period, apply_period, **stats: Callable[[Column], Column]) -> DataFrame:
+    """Rows of ``apply_period`` with statistics of each series' rows in ``fit_period``, as ``_<name>_<column>``."""
+    each, fitted = Window.partitionBy(KEY), in_range(*fit_period)
+    found = {f"_{name}_{c}": stat(F.when(fitted, F.col(c))).over(each) for c in cols for name, stat in stats.items()}
+    return time_range(df.withColumns(found), *apply_period)
 
 
-def apply_standard(rows: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
-    j = rows.join(stats, KEY, "left")
-    out = []
+def scale_standard(df: DataFrame, cols: list[str], fit_period, apply_period) -> DataFrame:
+    """Standardise ``cols`` with per-series mean and population std of the fit period."""
+    rows = _with_stats(df, cols, fit_period, apply_period, mean=F.avg, std=F.stddev_pop)
+    scaled = {}
     for c in cols:
         m, s = F.col(f"_mean_{c}"), F.col(f"_std_{c}")
-        z = F.when(F.col(c).isNull() | m.isNull(), F.lit(None).cast("double")) \
+        scaled[c] = F.when(F.col(c).isNull() | m.isNull(), F.lit(None).cast("double")) \
             .when(s == 0, F.lit(0.0)).otherwise((F.col(c) - m) / s)
-        out.append(z.alias(c))
-    keep = [c for c in rows.columns if c not in cols]
-    return j.select(*keep, *out).select(*rows.columns)
-
-
-def fit_minmax(fit_rows: DataFrame, cols: list[str]) -> DataFrame:
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    return fit_rows.groupBy(KEY).agg(*aggs)
-
-
-def apply_minmax(rows: DataFrame, stats: DataFrame, cols: list[str]) -> DataFrame:
-    j = rows.join(stats, KEY, "left")
-    out = []
-    for c in cols:
-        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
-        rng = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
-        out.append(((F.col(c) - lo) / rng).alias(c))
-    keep = [c for c in rows.columns if c not in cols]
-    return j.select(*keep, *out).select(*rows.columns)
-
-
-def scale_standard(df: DataFrame, cols: list[str], fit_period, apply_period) -> DataFrame:
-    """Standardise ``cols`` with per-series mean and population std of the fit period."""
-    stats = fit_standard(_period(df, *fit_period), cols)
-    return apply_standard(_period(df, *apply_period), stats, cols)
+    return rows.withColumns(scaled).select(*df.columns)
 
 
 def scale_minmax(df: DataFrame, cols: list[str], fit_period, apply_period) -> DataFrame:
     """Min-max scale ``cols`` with per-series ranges of the fit period (not clipped)."""
-    stats = fit_minmax(_period(df, *fit_period), cols)
-    return apply_minmax(_period(df, *apply_period), stats, cols)
-
-
+    rows = _with_stats(df, cols, fit_period, apply_period, min=F.min, max=F.max)
+    scaled = {}
+    for c in cols:
+        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
+        scaled[c] = (F.col(c) - lo) / F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
+    return rows.withColumns(scaled).select(*df.columns)

@@ -272,3 +272,12 @@ def test_upsert_starts_from_a_batch_without_rows(spark, tmp_path):
     same = lambda df: df.distinct()
     assert upsert_partitions(spark, rows.limit(0), f"{tmp_path}/t", "day", same).count() == 0
     assert upsert_partitions(spark, rows, f"{tmp_path}/t", "day", same).count() == 1
+
+
+@pytest.mark.parametrize("scale", [sc.scale_minmax])
+def test_scaling_computes_its_rows_once(spark, scale):
+    day = F.expr("timestamp_ntz'2026-06-01' + make_dt_interval(cast(id as int))")
+    rows = spark.range(10).select(F.lit("a").alias("series_id"), day.alias("ts"), F.col("id").cast("double").alias("x"))
+    scaled = scale(rows, ["x"], (None, "2026-06-05"), ("2026-06-06", None))
+    assert scaled.count() == 5
+    assert scaled._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 10") == 1
