@@ -274,7 +274,7 @@ def test_upsert_starts_from_a_batch_without_rows(spark, tmp_path):
     assert upsert_partitions(spark, rows, f"{tmp_path}/t", "day", same).count() == 1
 
 
-@pytest.mark.parametrize("scale", [sc.scale_minmax])
+@pytest.mark.parametrize("scale", [sc.scale_standard, sc.scale_minmax])
 def test_scaling_computes_its_rows_once(spark, scale):
     day = F.expr("timestamp_ntz'2026-06-01' + make_dt_interval(cast(id as int))")
     rows = spark.range(10).select(F.lit("a").alias("series_id"), day.alias("ts"), F.col("id").cast("double").alias("x"))
