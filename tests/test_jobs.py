@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+import threading
 
 import numpy as np
 import pandas as pd
@@ -315,3 +316,18 @@ def test_periods_of_different_folds_share_a_model_where_they_overlap(spark):
     test = spark.createDataFrame(rows, "fold int, series_id string, day string").selectExpr("fold", "series_id", "CAST(day AS timestamp_ntz) ts")
     got = [(str(first)[:10], sorted(map(tuple, group.collect()))) for first, group in jobs.overlapping_tests(test)]
     assert got == [("2026-03-08", [(0, "B")]), ("2026-03-09", [(0, "A"), (1, "B")]), ("2026-03-10", [(1, "A")])]
+
+
+def test_models_of_periods_that_do_not_overlap_are_fitted_at_the_same_time(spark, monkeypatch):
+    ends = spark.createDataFrame([("a", 0), ("b", 10)], "series_id string, later int")
+    slot = F.explode(F.sequence(F.lit(0), F.lit(3 * 96 - 1)))
+    rows = ends.select("*", slot.alias("slot")).select(
+        "series_id", F.expr("timestamp_ntz'2026-06-01' + make_dt_interval(later, 0, 15 * slot)").alias("ts"),
+        F.lit(1.0).alias("target"), F.lit(1.0).alias("user_price_lag_1d"))
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(jobs, "fit_model", lambda train, *_: (both.wait(), train.count())[1])
+    monkeypatch.setattr(jobs, "predict_rows", lambda model, test: test.withColumn("prediction", F.lit(float(model))))
+    last, preds, _ = jobs.run_folds(rows, test_days=1, n_splits=1)
+    # The model of the later period also learns from all of the series that ended before.
+    assert last == 5 * 96
+    assert {tuple(r) for r in preds.select("series_id", "prediction").distinct().collect()} == {("a", 2 * 96.0), ("b", 5 * 96.0)}
